@@ -185,20 +185,17 @@ def cancel_trips(
 # ------------------------------------------------------------------ ticket issue
 
 
-def judge_ticket_requests(
-    t: Mapping[str, DataFrame],
-    raw_requests: DataFrame,
-    max_group_rows: int = fold.DEFAULT_MAX_GROUP_ROWS,
-) -> DataFrame:
-    """Outcomes of ticket requests with ``seats_before``.
+def prepare_ticket_requests(t: Mapping[str, DataFrame], reqs: DataFrame) -> DataFrame:
+    """Distinct ticket requests with the fixed rules decided and the trip's start state.
 
-    Fixed rules (quantity, price, trip, Planning, bus) are column tests; only
-    requests on a Planning trip with a bus go through the per-trip seat fold.
+    ``_foldable`` marks requests on a Planning trip with a bus: only those
+    can depend on earlier requests.  Works on batch and streaming requests.
     """
-    reqs = requests_of(raw_requests, "issue").select("seq", "trip_id", "price", "quantity")
     trips = _trips_found(t, "trip_status", "available_seats", "bus_id")
     buses = t["buses"].select("bus_id", "bus_capacity").withColumn("_bus", F.lit(True))
-    x = reqs.join(trips, "trip_id", "left").join(buses, "bus_id", "left")
+    x = reqs.select("seq", "trip_id", "price", "quantity").join(trips, "trip_id", "left").join(
+        buses, "bus_id", "left"
+    )
     bad_q = F.col("quantity").isNull() | (F.col("quantity") <= 0)
     bad_p = F.col("price").isNull() | (F.col("price") <= 0)
     planning = F.upper(F.col("trip_status")) == F.lit("PLANNING")
@@ -216,26 +213,40 @@ def judge_ticket_requests(
         .when(~planning, F.lit(-20004))
         .when(F.col("_bus").isNull(), F.lit(-20005))
     )
-    x = x.withColumn("_sreason", sreason).withColumn("_scode", scode.cast("int"))
-    foldable = F.col("_found").isNotNull() & planning & F.col("_bus").isNotNull()
-    fixed = x.filter(~foldable).select(
-        "seq",
-        "trip_id",
-        F.lit(False).alias("accepted"),
-        F.col("_sreason").alias("reason"),
-        F.col("_scode").alias("code"),
-        F.col("available_seats").cast("int").alias("seats_before"),
-    )
-    rows = x.filter(foldable).select(
+    foldable = F.coalesce(F.col("_found") & planning & F.col("_bus"), F.lit(False))
+    return x.select(
         "seq",
         "trip_id",
         "quantity",
-        "_sreason",
-        "_scode",
+        sreason.alias("_sreason"),
+        scode.cast("int").alias("_scode"),
         F.col("available_seats").cast("long").alias("_s0"),
         F.col("available_seats").cast("long").alias("_st"),
         F.col("bus_capacity").cast("long").alias("_cap"),
+        foldable.alias("_foldable"),
+    )
+
+
+def judge_ticket_requests(
+    t: Mapping[str, DataFrame],
+    raw_requests: DataFrame,
+    max_group_rows: int = fold.DEFAULT_MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Outcomes of ticket requests with ``seats_before``.
+
+    Fixed rules (quantity, price, trip, Planning, bus) are column tests; only
+    requests on a Planning trip with a bus go through the per-trip seat fold.
+    """
+    x = prepare_ticket_requests(t, requests_of(raw_requests, "issue"))
+    fixed = x.filter(~F.col("_foldable")).select(
+        "seq",
+        "trip_id",
+        F.lit(False).alias("accepted"),
+        F.col("_sreason").alias("reason"),
+        F.col("_scode").alias("code"),
+        F.col("_s0").cast("int").alias("seats_before"),
     )
+    rows = x.filter(F.col("_foldable")).drop("_foldable")
     judged = fold.fold_requests(rows, fold.IssueMachine, max_group_rows)
     return fixed.unionByName(judged)
 
@@ -343,20 +354,21 @@ def trip_pax(t: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def judge_status_changes(
-    t: Mapping[str, DataFrame],
-    raw_requests: DataFrame,
-    min_passengers: int = 15,
-    max_group_rows: int = fold.DEFAULT_MAX_GROUP_ROWS,
+def prepare_status_requests(
+    t: Mapping[str, DataFrame], reqs: DataFrame, pax: DataFrame | None = None
 ) -> DataFrame:
-    """Outcomes of status change requests with ``old_status`` and ``settles``."""
-    reqs = requests_of(raw_requests, "status").select("seq", "trip_id", "new_status")
+    """Distinct status requests with fixed rules decided and the trip's start state.
+
+    ``_foldable`` marks requests on an existing trip with a bus; the others
+    get their final reason in ``_freason``.  pax is fixed from the input.
+    """
     trips = _trips_found(t, "trip_status", "available_seats", "bus_id")
     buses = t["buses"].select("bus_id").withColumn("_bus", F.lit(True))
     x = (
-        reqs.join(trips, "trip_id", "left")
+        reqs.select("seq", "trip_id", "new_status")
+        .join(trips, "trip_id", "left")
         .join(buses, "bus_id", "left")
-        .join(trip_pax(t), "trip_id", "left")
+        .join(pax if pax is not None else trip_pax(t), "trip_id", "left")
     )
     new_cat = fold.status_class(F.col("new_status"))
     valid = has_text("new_status") & new_cat.isin(fold.SCHEDULED, fold.END, fold.CANCELLED)
@@ -364,37 +376,49 @@ def judge_status_changes(
         ~valid, F.lit("INVALID_STATUS")
     )
     scode = F.when(F.col("_found").isNull(), F.lit(None)).when(~valid, F.lit(-20013))
-    x = x.withColumn("_sreason", sreason).withColumn("_scode", scode.cast("int"))
-    foldable = F.col("_found").isNotNull() & F.col("_bus").isNotNull()
+    foldable = F.coalesce(F.col("_found") & F.col("_bus"), F.lit(False))
     stored_end = F.upper(F.col("trip_status")) == F.lit("END")
-    fixed_reason = F.coalesce(
-        F.col("_sreason"),
-        F.when(stored_end, F.lit("ALREADY_ENDED")).otherwise(F.lit("BUS_NOT_FOUND")),
+    freason = F.coalesce(
+        sreason, F.when(stored_end, F.lit("ALREADY_ENDED")).otherwise(F.lit("BUS_NOT_FOUND"))
     )
-    fixed_code = F.when(F.col("_sreason").isNotNull(), F.col("_scode")).otherwise(
+    fcode = F.when(sreason.isNotNull(), scode).otherwise(
         F.when(stored_end, F.lit(-20008)).otherwise(F.lit(-20001))
     )
-    fixed = x.filter(~foldable).select(
-        "seq",
-        "trip_id",
-        F.lit(False).alias("accepted"),
-        fixed_reason.alias("reason"),
-        fixed_code.cast("int").alias("code"),
-        F.col("trip_status").alias("old_status"),
-        F.lit(False).alias("settles"),
-    )
-    rows = x.filter(foldable).select(
+    return x.select(
         "seq",
         "trip_id",
         "new_status",
         new_cat.alias("_new_cat"),
-        "_sreason",
-        "_scode",
+        sreason.alias("_sreason"),
+        scode.cast("int").alias("_scode"),
         F.coalesce("_pax", F.lit(0)).cast("long").alias("_pax"),
         F.col("available_seats").cast("long").alias("_seats"),
         fold.status_class(F.col("trip_status")).cast("long").alias("_st"),
         F.col("trip_status").alias("_st_text"),
+        foldable.alias("_foldable"),
+        freason.alias("_freason"),
+        fcode.cast("int").alias("_fcode"),
+    )
+
+
+def judge_status_changes(
+    t: Mapping[str, DataFrame],
+    raw_requests: DataFrame,
+    min_passengers: int = 15,
+    max_group_rows: int = fold.DEFAULT_MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Outcomes of status change requests with ``old_status`` and ``settles``."""
+    x = prepare_status_requests(t, requests_of(raw_requests, "status"))
+    fixed = x.filter(~F.col("_foldable")).select(
+        "seq",
+        "trip_id",
+        F.lit(False).alias("accepted"),
+        F.col("_freason").alias("reason"),
+        F.col("_fcode").alias("code"),
+        F.col("_st_text").alias("old_status"),
+        F.lit(False).alias("settles"),
     )
+    rows = x.filter(F.col("_foldable")).drop("_foldable", "_freason", "_fcode")
     judged = fold.fold_requests(rows, fold.StatusMachine(min_passengers), max_group_rows)
     return fixed.unionByName(judged)
 

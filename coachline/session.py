@@ -37,6 +37,7 @@ def local_session(cores: int = 8, partitions: int = 8, app: str = "coachline") -
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     for key, value in DEFAULTS.items():
