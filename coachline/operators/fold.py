@@ -64,6 +64,48 @@ def _none(v):
     return v
 
 
+def _group_starts(pdf: pd.DataFrame) -> np.ndarray:
+    """True where a row starts a new (trip, chunk) group of a sorted frame."""
+    keys = [pdf["trip_id"].to_numpy()]
+    if "_chunk" in pdf.columns:
+        keys.append(pdf["_chunk"].to_numpy())
+    starts = np.zeros(len(pdf), dtype=bool)
+    if len(pdf):
+        starts[0] = True
+        for k in keys:
+            starts[1:] |= k[1:] != k[:-1]
+    return starts
+
+
+def fold_partitions(run, keys: list[str]):
+    """A ``mapInPandas`` function applying ``run`` to whole groups of a sorted partition.
+
+    Rows arrive in Arrow batches sorted by ``keys`` then ``seq``; a group cut
+    by a batch boundary is held back and joined to the next batch, so
+    ``run`` always sees complete groups.  At most one group is held at a time.
+    """
+
+    def apply(batches):
+        pending = None
+        for pdf in batches:
+            if pending is not None and len(pending):
+                pdf = pd.concat([pending, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            last = np.ones(len(pdf), dtype=bool)
+            for k in keys:
+                col = pdf[k].to_numpy()
+                last &= col == col[-1]
+            first_of_last = int(np.argmax(last))
+            done, pending = pdf.iloc[:first_of_last], pdf.iloc[first_of_last:]
+            if len(done):
+                yield run(done.reset_index(drop=True))
+        if pending is not None and len(pending):
+            yield run(pending.reset_index(drop=True))
+
+    return apply
+
+
 class IssueMachine:
     """Seats start at the trip's unsold seats and grow by each accepted quantity."""
 
@@ -80,20 +122,28 @@ class IssueMachine:
 
     @staticmethod
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
-        s = int(pdf["_st"].iloc[0])
-        cap = int(pdf["_cap"].iloc[0])
-        acc, rsn, code, before = [], [], [], []
-        for q, sr, sc in zip(pdf["quantity"], pdf["_sreason"], pdf["_scode"]):
-            before.append(s)
-            sr = _none(sr)
+        """Judge rows sorted by group, then ``seq``; each group starts from its ``_st``."""
+        groups = _group_starts(pdf)
+        st0 = pdf["_st"].to_numpy()
+        caps = pdf["_cap"].to_numpy()
+        qty = pdf["quantity"].to_numpy()
+        sreason = pdf["_sreason"].to_numpy()
+        scode = pdf["_scode"].to_numpy()
+        n = len(pdf)
+        acc, rsn, code, before = [False] * n, [None] * n, [None] * n, [0] * n
+        s = cap = 0
+        for i in range(n):
+            if groups[i]:
+                s, cap = int(st0[i]), int(caps[i])
+            before[i] = s
+            sr = _none(sreason[i])
             if sr is not None:
-                acc.append(False), rsn.append(sr), code.append(int(sc))
-            elif s + int(q) <= cap:
-                acc.append(True), rsn.append(None), code.append(None)
-                s += int(q)
+                rsn[i], code[i] = sr, int(scode[i])
+            elif s + int(qty[i]) <= cap:
+                acc[i] = True
+                s += int(qty[i])
             else:
-                acc.append(False), rsn.append("OVER_CAPACITY"), code.append(-20006)
+                rsn[i], code[i] = "OVER_CAPACITY", -20006
         return pd.DataFrame(
             {
                 "seq": pdf["seq"].to_numpy(),
@@ -147,37 +197,53 @@ class StatusMachine:
         ]
     )
 
-    def _walk(self, pdf: pd.DataFrame, cat: int, text):
-        """Fold one sorted chunk from (cat, text); yields per-row outcomes and the end state."""
+    def _judge(self, cat: int, new_cat: int, pax: int, seats: int):
+        """Reason and code for a request with valid input, or None when accepted."""
         need = self.min_passengers
-        pax = int(pdf["_pax"].iloc[0])
-        seats = int(pdf["_seats"].iloc[0])
-        out = []
-        for new_cat, new_text, sr, sc in zip(
-            pdf["_new_cat"], pdf["new_status"], pdf["_sreason"], pdf["_scode"]
-        ):
-            old = text
-            sr = _none(sr)
-            new_cat = int(new_cat)
+        if cat == END:
+            return "ALREADY_ENDED", -20008
+        if new_cat == END and pax < need:
+            return "TOO_FEW_TO_END", -20009
+        if new_cat == SCHEDULED and cat == PLANNING and seats < need:
+            return "TOO_FEW_SEATS", -20009
+        if new_cat == SCHEDULED and cat != PLANNING and pax < need:
+            return "TOO_FEW_PASSENGERS", -20010
+        return None
+
+    def _walk(self, pdf: pd.DataFrame, cat: int, text, restart: np.ndarray | None = None):
+        """Fold sorted rows from (cat, text); rows flagged in ``restart`` reset to their ``_st``.
+
+        Returns per-row ``(accepted, reason, code, old_status, settles)`` and the end state.
+        """
+        n = len(pdf)
+        new_cats = pdf["_new_cat"].to_numpy()
+        new_texts = pdf["new_status"].to_numpy()
+        sreason = pdf["_sreason"].to_numpy()
+        scode = pdf["_scode"].to_numpy()
+        paxs = pdf["_pax"].to_numpy()
+        seatss = pdf["_seats"].to_numpy()
+        st0 = pdf["_st"].to_numpy() if restart is not None else None
+        text0 = pdf["_st_text"].to_numpy() if restart is not None else None
+        out = [None] * n
+        for i in range(n):
+            if restart is not None and restart[i]:
+                cat, text = int(st0[i]), _none(text0[i])
+            sr = _none(sreason[i])
             if sr is not None:
-                out.append((False, sr, _none(sc), old, False))
+                out[i] = (False, sr, _none(scode[i]), text, False)
                 continue
-            if cat == END:
-                out.append((False, "ALREADY_ENDED", -20008, old, False))
-            elif new_cat == END and pax < need:
-                out.append((False, "TOO_FEW_TO_END", -20009, old, False))
-            elif new_cat == SCHEDULED and cat == PLANNING and seats < need:
-                out.append((False, "TOO_FEW_SEATS", -20009, old, False))
-            elif new_cat == SCHEDULED and cat != PLANNING and pax < need:
-                out.append((False, "TOO_FEW_PASSENGERS", -20010, old, False))
+            new_cat = int(new_cats[i])
+            verdict = self._judge(cat, new_cat, int(paxs[i]), int(seatss[i]))
+            if verdict is not None:
+                out[i] = (False, verdict[0], verdict[1], text, False)
             else:
-                out.append((True, None, None, old, cat == SCHEDULED and new_cat == END))
-                cat, text = new_cat, new_text
+                out[i] = (True, None, None, text, cat == SCHEDULED and new_cat == END)
+                cat, text = new_cat, new_texts[i]
         return out, cat, text
 
     def run(self, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
-        out, _, _ = self._walk(pdf, int(pdf["_st"].iloc[0]), _none(pdf["_st_text"].iloc[0]))
+        """Judge rows sorted by group, then ``seq``; each group starts from ``_st``."""
+        out, _, _ = self._walk(pdf, 0, None, _group_starts(pdf))
         acc, rsn, code, old, settles = zip(*out) if out else ((), (), (), (), ())
         return pd.DataFrame(
             {
@@ -250,38 +316,63 @@ def _chain(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["trip_id", "_chunk", "_st", "_st_text"])
 
 
+def _sorted_fold(df: DataFrame, keys: list[str], run, schema) -> DataFrame:
+    """Hash-partition by ``keys``, sort by ``keys`` and ``seq``, fold each partition once."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartition(n, *keys).sortWithinPartitions(*keys, "seq")
+    return ordered.mapInPandas(fold_partitions(run, keys), schema)
+
+
 def fold_requests(rows: DataFrame, machine, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Judge ``rows`` (requests of foldable trips) per trip in ``seq`` order.
 
     ``rows`` carries ``trip_id``, ``seq``, ``_st`` / ``_st_text`` (the trip's
-    start state) and the machine's own columns.
+    start state) and the machine's own columns.  Hot trips, those with more
+    than ``max_group_rows`` requests, are found by a per-trip count; there
+    are at most rows / ``max_group_rows`` of them, so their list is broadcast.
     """
     if "_st_text" not in rows.columns:
         rows = rows.withColumn("_st_text", F.lit(None).cast("string"))
-    stats = rows.groupBy("trip_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo_seq"), F.max("seq").alias("_hi_seq")
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return machine.run(pdf)
+
+    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat(
+            [machine.summarize(g) for _, g in pdf.groupby(["trip_id", "_chunk"], sort=False)],
+            ignore_index=True,
+        )
+
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([_chain(g) for _, g in pdf.groupby("trip_id", sort=False)], ignore_index=True)
+
+    hot = (
+        rows.groupBy("trip_id")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("seq").alias("_lo_seq"),
+            F.max("seq").alias("_hi_seq"),
+        )
+        .filter(F.col("_n") > max_group_rows)
     )
+    if hot.isEmpty():
+        return _sorted_fold(rows, ["trip_id"], run, machine.run_schema)
+
     nchunks = F.ceil(F.col("_n") / F.lit(max_group_rows))
     span = F.col("_hi_seq") - F.col("_lo_seq") + 1
-    rows = rows.join(stats, "trip_id").withColumn(
+    rows = rows.join(F.broadcast(hot), "trip_id", "left").withColumn(
         "_chunk",
-        F.when(F.col("_n") <= max_group_rows, F.lit(0))
+        F.when(F.col("_n").isNull(), F.lit(0))
         .otherwise(F.floor((F.col("seq") - F.col("_lo_seq")) * nchunks / span))
         .cast("bigint"),
     )
-    small = rows.filter(F.col("_n") <= max_group_rows).drop("_n", "_lo_seq", "_hi_seq")
-    big = rows.filter(F.col("_n") > max_group_rows).drop("_n", "_lo_seq", "_hi_seq")
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return machine.run(pdf)
-
-    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        return machine.summarize(pdf)
-
-    judged_small = small.groupBy("trip_id").applyInPandas(run, machine.run_schema)
+    small = rows.filter(F.col("_n").isNull()).drop("_n", "_lo_seq", "_hi_seq", "_chunk")
+    big = rows.filter(F.col("_n").isNotNull()).drop("_n", "_lo_seq", "_hi_seq")
 
-    summaries = big.groupBy("trip_id", "_chunk").applyInPandas(summarize, SUMMARY_SCHEMA)
-    starts = summaries.groupBy("trip_id").applyInPandas(_chain, START_SCHEMA)
+    judged_small = _sorted_fold(small, ["trip_id"], run, machine.run_schema)
+    summaries = _sorted_fold(big, ["trip_id", "_chunk"], summarize, SUMMARY_SCHEMA)
+    starts = summaries.withColumn("seq", F.col("_chunk"))
+    starts = _sorted_fold(starts, ["trip_id"], chain, START_SCHEMA)
     big = big.drop("_st", "_st_text").join(starts, ["trip_id", "_chunk"])
-    judged_big = big.groupBy("trip_id", "_chunk").applyInPandas(run, machine.run_schema)
+    judged_big = _sorted_fold(big, ["trip_id", "_chunk"], run, machine.run_schema)
     return judged_small.unionByName(judged_big)

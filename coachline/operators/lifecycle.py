@@ -35,10 +35,6 @@ def _trips_found(t: Mapping[str, DataFrame], *cols: str) -> DataFrame:
     return t["trips"].select("trip_id", *cols).withColumn("_found", F.lit(True))
 
 
-def _reject(reason: str, code: int | None):
-    return F.lit(reason), (F.lit(code) if code is not None else F.lit(None)).cast("int")
-
-
 # ------------------------------------------------------------------ cancellation
 
 
@@ -50,7 +46,7 @@ def judge_cancellations(t: Mapping[str, DataFrame], raw_requests: DataFrame) ->
     trip cancelled.  The first request is found with a per-trip ``min`` and
     matched back on the unique ``seq``, so a hot trip never lands in one task.
     """
-    reqs = requests_of(raw_requests, "cancel").select("seq", "trip_id")
+    reqs = requests_of(raw_requests, "cancel", ["trip_id"])
     trips = _trips_found(t, "trip_status")
     x = reqs.join(trips, "trip_id", "left")
     status = F.upper(F.col("trip_status"))
@@ -237,7 +233,9 @@ def judge_ticket_requests(
     Fixed rules (quantity, price, trip, Planning, bus) are column tests; only
     requests on a Planning trip with a bus go through the per-trip seat fold.
     """
-    x = prepare_ticket_requests(t, requests_of(raw_requests, "issue"))
+    x = prepare_ticket_requests(
+        t, requests_of(raw_requests, "issue", ["trip_id", "price", "quantity"])
+    )
     fixed = x.filter(~F.col("_foldable")).select(
         "seq",
         "trip_id",
@@ -255,7 +253,7 @@ def issued_tickets(
     t: Mapping[str, DataFrame], raw_requests: DataFrame, outcomes: DataFrame
 ) -> DataFrame:
     """``quantity`` new tickets per accepted request: seats S<seats_before + i>, i from 1."""
-    reqs = requests_of(raw_requests, "issue").select("seq", "price", "quantity")
+    reqs = requests_of(raw_requests, "issue", ["price", "quantity"])
     acc = outcomes.filter("accepted").select("seq", "trip_id", "seats_before").join(reqs, "seq")
     seats = acc.filter(F.col("quantity") >= 1).select(
         "seq", "trip_id", "price", "seats_before", F.explode(F.sequence(F.lit(1), F.col("quantity"))).alias("i")
@@ -271,7 +269,7 @@ def issued_tickets(
 
 
 def _accepted_quantities(raw_requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    reqs = requests_of(raw_requests, "issue").select("seq", "quantity")
+    reqs = requests_of(raw_requests, "issue", ["quantity"])
     return outcomes.filter("accepted").select("seq", "trip_id", "seats_before").join(reqs, "seq")
 
 
@@ -408,7 +406,7 @@ def judge_status_changes(
     max_group_rows: int = fold.DEFAULT_MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Outcomes of status change requests with ``old_status`` and ``settles``."""
-    x = prepare_status_requests(t, requests_of(raw_requests, "status"))
+    x = prepare_status_requests(t, requests_of(raw_requests, "status", ["trip_id", "new_status"]))
     fixed = x.filter(~F.col("_foldable")).select(
         "seq",
         "trip_id",
@@ -427,7 +425,7 @@ def status_change_trips(
     t: Mapping[str, DataFrame], raw_requests: DataFrame, outcomes: DataFrame
 ) -> DataFrame:
     """Every trip; its status becomes the last accepted new status, as given."""
-    reqs = requests_of(raw_requests, "status").select("seq", "new_status")
+    reqs = requests_of(raw_requests, "status", ["new_status"])
     last = (
         outcomes.filter("accepted")
         .select("seq", "trip_id")
@@ -489,7 +487,7 @@ def status_change_audit(
     user: str = RUN_USER,
 ) -> DataFrame:
     """One UPDATE audit row per accepted status change: status before and after it."""
-    reqs = requests_of(raw_requests, "status").select("seq", "new_status")
+    reqs = requests_of(raw_requests, "status", ["new_status"])
     acc = (
         outcomes.filter("accepted")
         .select("seq", "trip_id", "old_status")

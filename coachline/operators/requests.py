@@ -16,14 +16,19 @@ REQUEST_COLUMNS = [
 ]
 
 
-def distinct_requests(raw: DataFrame) -> DataFrame:
-    """One row per ``seq``; repeats of a redelivered call are copies."""
-    return raw.filter(F.col("seq").isNotNull()).dropDuplicates(["seq"]).select(*REQUEST_COLUMNS)
+def distinct_requests(raw: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per ``seq``, keeping ``cols`` (all columns by default).
+
+    A redelivered call repeats its whole row, so a hash ``distinct`` over
+    ``seq`` and the kept columns removes repeats exactly.
+    """
+    keep = ["seq"] + [c for c in (cols or REQUEST_COLUMNS) if c != "seq"]
+    return raw.filter(F.col("seq").isNotNull()).select(*keep).distinct()
 
 
-def requests_of(raw: DataFrame, kind: str) -> DataFrame:
+def requests_of(raw: DataFrame, kind: str, cols: list[str] | None = None) -> DataFrame:
     """Distinct requests of one kind."""
-    return distinct_requests(raw.filter(F.col("kind") == kind))
+    return distinct_requests(raw.filter(F.col("kind") == kind), cols)
 
 
 def quarantined_requests(raw: DataFrame) -> DataFrame:
