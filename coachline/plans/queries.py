@@ -297,3 +297,30 @@ def booking_details_with_defaults(spark: SparkSession, details: DataFrame) -> Da
 
 def trips(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "trips")
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def route_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from coachline.operators import analytics
+
+    return analytics.route_fare_quantiles(_t(spark, root))
+
+
+def approx_distinct_passengers(spark: SparkSession, root: str) -> DataFrame:
+    from coachline.operators import analytics
+
+    return analytics.approx_distinct_passengers(_t(spark, root))
+
+
+def terminal_reachability(spark: SparkSession, root: str) -> DataFrame:
+    from coachline.operators import analytics
+
+    return analytics.terminal_reachability(_t(spark, root)["trips"])
+
+
+def forecast_trip_passengers(spark: SparkSession, root: str) -> DataFrame:
+    from coachline.operators import analytics
+
+    return analytics.forecast_trip_passengers(_t(spark, root))
