@@ -324,3 +324,21 @@ def forecast_trip_passengers(spark: SparkSession, root: str) -> DataFrame:
     from coachline.operators import analytics
 
     return analytics.forecast_trip_passengers(_t(spark, root))
+
+
+# ---------------------------------------------------------------- replays
+
+
+def replay_trip_requests(spark: SparkSession, root: str) -> DataFrame:
+    from coachline.operators import replay
+
+    t = _t(spark, root)
+    return replay.replay_trip_requests(t, t["trip_requests"])
+
+
+def upsert_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every trip change merged into the trips snapshot."""
+    from coachline.operators import replay
+
+    t = _t(spark, root)
+    return replay.upsert_trips(t, t["trip_changes"])["outcomes"]
