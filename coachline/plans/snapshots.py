@@ -15,6 +15,7 @@ recomputes from the written table, not from the whole plan.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(
+    items: Mapping[str, tuple[DataFrame, list[str] | None]], parallel: int = 4
+) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs; path -> (df, partition columns).
+
+    Small outputs leave most executors idle when written one after another;
+    submitting them together lets the scheduler overlap them.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {path: pool.submit(write_table, df, path, parts) for path, (df, parts) in items.items()}
+        return {path: f.result() for path, f in futures.items()}
+
+
 def mark_complete(spark: SparkSession, out_dir: str, tables: list[str]) -> None:
     """Write the manifest; only now is the snapshot usable."""
     rows = [(name,) for name in tables]
@@ -69,24 +83,23 @@ def run_cancellations(
         lifecycle.cancellation_refunds(t, outcomes, now), f"{out_dir}/new_refunds"
     )
     refund_cols = [f.name for f in ALL_SCHEMAS["refunds"].fields]
-    written = {
-        "outcomes": outcomes,
-        "new_refunds": new_refunds,
-        "refunds": write_table(
-            t["refunds"].unionByName(new_refunds.select(*refund_cols)), f"{out_dir}/refunds"
-        ),
-        "booking_details": write_table(
-            lifecycle.cancelled_booking_details(t, new_refunds), f"{out_dir}/booking_details"
-        ),
-        "trips": write_table(lifecycle.cancelled_trips(t, outcomes), f"{out_dir}/trips"),
-        "trips_audit": write_table(
-            lifecycle.cancellation_audit(t, outcomes, now, user), f"{out_dir}/trips_audit"
-        ),
+    rest = {
+        "refunds": t["refunds"].unionByName(new_refunds.select(*refund_cols)),
+        "booking_details": lifecycle.cancelled_booking_details(t, new_refunds),
+        "trips": lifecycle.cancelled_trips(t, outcomes),
+        "trips_audit": lifecycle.cancellation_audit(t, outcomes, now, user),
     }
+    written = _write_rest(out_dir, rest)
+    written.update(outcomes=outcomes, new_refunds=new_refunds)
     mark_complete(spark, out_dir, list(written))
     return written
 
 
+def _write_rest(out_dir: str, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    done = write_tables({f"{out_dir}/{name}": (df, None) for name, df in frames.items()})
+    return {name: done[f"{out_dir}/{name}"] for name in frames}
+
+
 def run_ticket_issue(
     spark: SparkSession, t: Mapping[str, DataFrame], raw_requests: DataFrame, out_dir: str,
     now=RUN_NOW, user: str = RUN_USER,
@@ -96,18 +109,15 @@ def run_ticket_issue(
     new_tickets = write_table(
         lifecycle.issued_tickets(t, raw_requests, outcomes), f"{out_dir}/new_tickets"
     )
-    written = {
-        "outcomes": outcomes,
-        "new_tickets": new_tickets,
-        "tickets": write_table(t["tickets"].unionByName(new_tickets), f"{out_dir}/tickets"),
-        "trips": write_table(
-            lifecycle.issued_trip_seats(t, raw_requests, outcomes), f"{out_dir}/trips"
-        ),
-        "trips_audit": write_table(
-            lifecycle.ticket_issue_audit(t, raw_requests, outcomes, now, user),
-            f"{out_dir}/trips_audit",
-        ),
-    }
+    written = _write_rest(
+        out_dir,
+        {
+            "tickets": t["tickets"].unionByName(new_tickets),
+            "trips": lifecycle.issued_trip_seats(t, raw_requests, outcomes),
+            "trips_audit": lifecycle.ticket_issue_audit(t, raw_requests, outcomes, now, user),
+        },
+    )
+    written.update(outcomes=outcomes, new_tickets=new_tickets)
     mark_complete(spark, out_dir, list(written))
     return written
 
@@ -122,20 +132,16 @@ def run_status_changes(
     never modified, so a rerun settles no trip twice.
     """
     outcomes = write_table(lifecycle.judge_status_changes(t, raw_requests), f"{out_dir}/outcomes")
-    written = {
-        "outcomes": outcomes,
-        "trips": write_table(
-            lifecycle.status_change_trips(t, raw_requests, outcomes), f"{out_dir}/trips"
-        ),
-        "buses": write_table(lifecycle.settled_bus_distances(t, outcomes), f"{out_dir}/buses"),
-        "companies": write_table(
-            lifecycle.settled_company_revenue(t, outcomes), f"{out_dir}/companies"
-        ),
-        "trips_audit": write_table(
-            lifecycle.status_change_audit(t, raw_requests, outcomes, now, user),
-            f"{out_dir}/trips_audit",
-        ),
-    }
+    written = _write_rest(
+        out_dir,
+        {
+            "trips": lifecycle.status_change_trips(t, raw_requests, outcomes),
+            "buses": lifecycle.settled_bus_distances(t, outcomes),
+            "companies": lifecycle.settled_company_revenue(t, outcomes),
+            "trips_audit": lifecycle.status_change_audit(t, raw_requests, outcomes, now, user),
+        },
+    )
+    written["outcomes"] = outcomes
     mark_complete(spark, out_dir, list(written))
     return written
 
@@ -146,16 +152,20 @@ def load_station_snapshot(spark: SparkSession, root: str, out_dir: str) -> DataF
     Trips are partitioned by year and month of departure, so period filters
     prune whole folders.  Returns the row count of every written table.
     """
-    counts = []
+    items = {}
     for name in ALL_SCHEMAS:
         df = read_table(spark, root, name, strict=True)
         if name == "trips":
             df = df.withColumn("year", F.year("trip_date_time")).withColumn(
                 "month", F.month("trip_date_time")
             )
-            written = write_table(df, f"{out_dir}/{name}", ["year", "month"])
+            items[f"{out_dir}/{name}"] = (df, ["year", "month"])
         else:
-            written = write_table(df, f"{out_dir}/{name}")
+            items[f"{out_dir}/{name}"] = (df, None)
+    done = write_tables(items)
+    counts = []
+    for name in ALL_SCHEMAS:
+        written = done[f"{out_dir}/{name}"]
         counts.append(
             written.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"
@@ -183,10 +193,15 @@ def run_validation(
     ``quarantined``; the valid rows are the ``quarantined=false`` folder and
     the quarantined ones keep the names of their failed checks.
     """
-    checked = {}
-    for table, rows in quality.validate_tables(t, tables).items():
-        rows = rows.withColumn("quarantined", F.size("failed_checks") > 0)
-        checked[table] = write_table(rows, f"{out_dir}/rows/{table}", ["quarantined"])
+    items = {
+        f"{out_dir}/rows/{table}": (
+            rows.withColumn("quarantined", F.size("failed_checks") > 0),
+            ["quarantined"],
+        )
+        for table, rows in quality.validate_tables(t, tables).items()
+    }
+    done = write_tables(items)
+    checked = {path.rsplit("/", 1)[1]: df for path, df in done.items()}
     write_table(quality.violation_counts(checked), f"{out_dir}/violation_counts")
     summary = write_table(quality.validation_summary(t, checked), f"{out_dir}/summary")
     mark_complete(spark, out_dir, ["rows", "violation_counts", "summary"])
