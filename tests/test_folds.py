@@ -92,17 +92,17 @@ def _model_status(t, need: int = 15) -> dict:
     return out
 
 
-@pytest.mark.parametrize("max_group_rows", [200_000, 40])
-def test_ticket_fold_matches_model(spark, sf0001, max_group_rows):
-    t = station(spark, sf0001)
+@pytest.mark.parametrize("folder, max_group_rows", [("sf0.001", 200_000), ("sf0.001", 40), ("odd", 200_000)])
+def test_ticket_fold_matches_model(spark, data_dir, folder, max_group_rows):
+    t = station(spark, str(data_dir / folder))
     got = lifecycle.judge_ticket_requests(t, t["trip_requests"], max_group_rows=max_group_rows)
     got = {r.seq: (r.accepted, r.reason, r.code, r.seats_before) for r in got.collect()}
     assert got == _model_issue(t)
 
 
-@pytest.mark.parametrize("max_group_rows", [200_000, 40])
-def test_status_fold_matches_model(spark, sf0001, max_group_rows):
-    t = station(spark, sf0001)
+@pytest.mark.parametrize("folder, max_group_rows", [("sf0.001", 200_000), ("sf0.001", 40), ("odd", 200_000)])
+def test_status_fold_matches_model(spark, data_dir, folder, max_group_rows):
+    t = station(spark, str(data_dir / folder))
     got = lifecycle.judge_status_changes(t, t["trip_requests"], max_group_rows=max_group_rows)
     got = {r.seq: (r.accepted, r.reason, r.code, r.old_status, r.settles) for r in got.collect()}
     assert got == _model_status(t)
