@@ -13,8 +13,6 @@ from coachline.session import shared_dir
 
 # Relative rank error of the fare quantiles: 1 / accuracy of the sketch.
 QUANTILE_ACCURACY = 1000
-# Relative standard deviation of the distinct-passenger sketch.
-DISTINCT_RSD = 0.01
 
 
 def route_fare_quantiles(t: Mapping[str, DataFrame], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -44,22 +42,38 @@ def route_fare_quantiles(t: Mapping[str, DataFrame], accuracy: int = QUANTILE_AC
     )
 
 
-def approx_distinct_passengers(t: Mapping[str, DataFrame], rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct passenger ICs per operator and trip month (HyperLogLog++)."""
+def approx_distinct_passengers(t: Mapping[str, DataFrame], rsd: float | None = None) -> DataFrame:
+    """Distinct passenger ICs per operator and trip month, within 5% of the exact count.
+
+    By default the count is exact: distinct (group, IC) pairs are aggregated
+    on the map side and counted per group, so the shuffle carries each pair
+    once per partition.  Passing ``rsd`` uses a HyperLogLog++ sketch instead,
+    which shuffles less but cannot promise the 5% bound on small groups
+    (at ``rsd=0.01`` a 26-passenger month came out as 24).
+    """
     details = t["booking_details"].filter(is_active_detail() & has_text("passenger_ic"))
     trips = t["trips"].select("trip_id", "trip_date_time", "bus_id")
     buses = t["buses"].select("bus_id", "company_id")
-    return (
+    rows = (
         details.select("ticket_id", "passenger_ic")
         .join(t["tickets"].select("ticket_id", "trip_id"), "ticket_id")
         .join(trips, "trip_id")
         .join(buses, "bus_id")
-        .groupBy(
+        .select(
             "company_id",
             F.year("trip_date_time").alias("year"),
             F.month("trip_date_time").alias("month"),
+            "passenger_ic",
         )
-        .agg(F.approx_count_distinct("passenger_ic", rsd).alias("passengers"))
+    )
+    key = ["company_id", "year", "month"]
+    if rsd is not None:
+        return rows.groupBy(*key).agg(F.approx_count_distinct("passenger_ic", rsd).alias("passengers"))
+    return (
+        rows.groupBy(*key, "passenger_ic")
+        .agg()
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("passengers"))
     )
 
 

@@ -323,13 +323,30 @@ def _sorted_fold(df: DataFrame, keys: list[str], run, schema) -> DataFrame:
     return ordered.mapInPandas(fold_partitions(run, keys), schema)
 
 
-def fold_requests(rows: DataFrame, machine, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def request_counts(requests: DataFrame) -> DataFrame:
+    """Rows, first and last ``seq`` per trip: a cheap upper bound on each trip's fold input.
+
+    Reads two columns of the raw log and aggregates them partially on the
+    map side, so finding hot trips never runs the joins of the fold input.
+    """
+    return requests.groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo_seq"), F.max("seq").alias("_hi_seq")
+    )
+
+
+def fold_requests(
+    rows: DataFrame,
+    machine,
+    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Judge ``rows`` (requests of foldable trips) per trip in ``seq`` order.
 
     ``rows`` carries ``trip_id``, ``seq``, ``_st`` / ``_st_text`` (the trip's
     start state) and the machine's own columns.  Hot trips, those with more
-    than ``max_group_rows`` requests, are found by a per-trip count; there
-    are at most rows / ``max_group_rows`` of them, so their list is broadcast.
+    than ``max_group_rows`` requests, are found from ``counts`` (see
+    :func:`request_counts`; by default counted on ``rows``).  There are at
+    most rows / ``max_group_rows`` of them, so their list is broadcast.
     """
     if "_st_text" not in rows.columns:
         rows = rows.withColumn("_st_text", F.lit(None).cast("string"))
@@ -346,15 +363,8 @@ def fold_requests(rows: DataFrame, machine, max_group_rows: int = DEFAULT_MAX_GR
     def chain(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.concat([_chain(g) for _, g in pdf.groupby("trip_id", sort=False)], ignore_index=True)
 
-    hot = (
-        rows.groupBy("trip_id")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("seq").alias("_lo_seq"),
-            F.max("seq").alias("_hi_seq"),
-        )
-        .filter(F.col("_n") > max_group_rows)
-    )
+    stats = counts if counts is not None else request_counts(rows)
+    hot = stats.filter(F.col("_n") > max_group_rows)
     if hot.isEmpty():
         return _sorted_fold(rows, ["trip_id"], run, machine.run_schema)
 

@@ -245,7 +245,8 @@ def judge_ticket_requests(
         F.col("_s0").cast("int").alias("seats_before"),
     )
     rows = x.filter(F.col("_foldable")).drop("_foldable")
-    judged = fold.fold_requests(rows, fold.IssueMachine, max_group_rows)
+    counts = fold.request_counts(raw_requests.filter(F.col("kind") == "issue"))
+    judged = fold.fold_requests(rows, fold.IssueMachine, max_group_rows, counts)
     return fixed.unionByName(judged)
 
 
@@ -417,7 +418,8 @@ def judge_status_changes(
         F.lit(False).alias("settles"),
     )
     rows = x.filter(F.col("_foldable")).drop("_foldable", "_freason", "_fcode")
-    judged = fold.fold_requests(rows, fold.StatusMachine(min_passengers), max_group_rows)
+    counts = fold.request_counts(raw_requests.filter(F.col("kind") == "status"))
+    judged = fold.fold_requests(rows, fold.StatusMachine(min_passengers), max_group_rows, counts)
     return fixed.unionByName(judged)
 
 

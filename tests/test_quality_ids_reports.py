@@ -171,5 +171,15 @@ def test_quantiles_and_distinct_within_bounds(spark, sf0001):
             target = -(-int(frac * n * 1000) // 1000)
             ranks = [i + 1 for i, v in enumerate(r.p) if v == value]
             assert any(abs(k - max(target, 1)) <= tol for k in ranks)
-    approx = analytics.approx_distinct_passengers(t).collect()
-    assert approx and all(r.passengers > 0 for r in approx)
+    approx = {(r.company_id, r.year, r.month): r.passengers for r in analytics.approx_distinct_passengers(t).collect()}
+    exact = (
+        t["booking_details"]
+        .filter("refund_id IS NULL AND upper(status) IN ('BOOKED', 'TRANSFERRED') AND passenger_ic <> ''")
+        .join(t["tickets"], "ticket_id").join(t["trips"].drop("price"), "trip_id").join(t["buses"], "bus_id")
+        .groupBy("company_id", F.year("trip_date_time").alias("year"), F.month("trip_date_time").alias("month"))
+        .agg(F.countDistinct("passenger_ic").alias("n"))
+        .collect()
+    )
+    assert len(approx) == len(exact)
+    for r in exact:
+        assert abs(approx[(r.company_id, r.year, r.month)] - r.n) <= 0.05 * r.n
