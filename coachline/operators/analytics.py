@@ -70,8 +70,8 @@ def approx_distinct_passengers(t: Mapping[str, DataFrame], rsd: float | None = N
     if rsd is not None:
         return rows.groupBy(*key).agg(F.approx_count_distinct("passenger_ic", rsd).alias("passengers"))
     return (
-        rows.groupBy(*key, "passenger_ic")
-        .agg()
+        rows.select(*key, "passenger_ic")
+        .distinct()
         .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("passengers"))
     )
