@@ -12,7 +12,7 @@ from coachline.operators.kpis import trip_passenger_counts
 from coachline.session import shared_dir
 
 # Relative rank error of the fare quantiles: 1 / accuracy of the sketch.
-QUANTILE_ACCURACY = 1000
+QUANTILE_ACCURACY = 10000
 
 
 def route_fare_quantiles(t: Mapping[str, DataFrame], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
