@@ -19,8 +19,8 @@ the pigeonhole of an equal segment.
 
 **Crowded pigeonholes** come from wide-spread passages and from large groups of
 copies.  Pairs are listed only in small ones.  A document may ignore its
-crowded ones as long as at most half of ``SHARED`` are crowded; the others are
-gathered through their least crowded pigeonholes.
+crowded ones as long as at most half of ``SHARED`` are crowded; any other is
+tied to the first member of as many of them as it takes to meet all partners.
 
 **Verification.**  Documents joined by candidates form a family; each family is
 read once and compared exactly, in blocks of bounded size.  Exact copies are
@@ -155,12 +155,13 @@ def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs in small pigeonholes, single members (``b`` null) of crowded ones; rows come sorted by key and set.
+    """Pairs ``a``, ``b`` in small pigeonholes, members ``b`` of crowded ones with their first member ``a``.
 
-    A pigeonhole that a batch cuts is held back until it ends or is known to
-    be crowded, so at most ``LISTED`` rows are held.
+    Rows come sorted by key and set.  A pigeonhole that a batch cuts is held
+    back until it ends or is known to be crowded, so at most ``LISTED`` rows
+    are held.
     """
-    held, crowded = np.zeros((3, 0), np.int64), None
+    held, crowded, leader = np.zeros((3, 0), np.int64), None, 0
     for batch in chain(batches, [None]):
         rows = held
         if batch is not None:
@@ -172,48 +173,49 @@ def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = rows[:, new]
         starts = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
         sizes = np.diff(np.append(starts, rows.shape[1]))
-        many = sizes > LISTED
+        many, leaders = sizes > LISTED, rows[1, starts]
         if crowded is not None and rows[0, 0] == crowded:
-            many[0] = True
+            many[0], leaders[0] = True, leader
+        leaders = np.repeat(leaders, sizes)[np.repeat(many, sizes)]
         held = rows[:, :0]
         if batch is not None:
-            crowded = int(rows[0, -1]) if many[-1] else None
+            crowded, leader = (int(rows[0, -1]), int(leaders[-1])) if many[-1] else (None, 0)
             if not many[-1]:
                 held = rows[:, starts[-1] :]
                 starts, sizes, many = starts[:-1], sizes[:-1], many[:-1]
-        found = [rows[:, : many.size and sizes.sum()][:, np.repeat(many, sizes)]]
-        found = [np.stack([found[0][0], found[0][1], found[0][1], found[0][2], np.zeros_like(found[0][0])])]
+        members = rows[:, : sizes.sum()][:, np.repeat(many, sizes)]
+        found = [np.stack([members[0], leaders, members[1], members[2], np.ones_like(leaders)])]
         for size in range(2, LISTED + 1):
             own = starts[(sizes == size) & ~many]
             one, two = np.triu_indices(size, 1)
             a, b = (own[:, None] + one).ravel(), (own[:, None] + two).ravel()
             shared = np.minimum(rows[2, a], rows[2, b])
-            found.append(np.stack([rows[0, a], rows[1, a], rows[1, b], shared, np.ones_like(a)]))
-        key, a, b, shared, paired = np.concatenate(found, axis=1)
+            found.append(np.stack([rows[0, a], rows[1, a], rows[1, b], shared, np.zeros_like(a)]))
+        *columns, full = np.concatenate(found, axis=1)
         yield pa.record_batch(
-            [pa.array(key), pa.array(a), pa.array(b, mask=paired == 0), pa.array(shared)], names=["key", "a", "b", "shared"]
+            [*map(pa.array, columns), pa.array(full == 1)], names=["key", "a", "b", "shared", "crowded"]
         )
 
 
 def candidate_edges(holes: DataFrame) -> DataFrame:
-    """Pairs that share enough small pigeonholes, and documents gathered in crowded ones."""
-    half = F.floor(F.col("shared") / 2)
+    """Pairs that share enough small pigeonholes, and documents tied through crowded ones.
+
+    Partners that share ``shared`` pigeonholes, fewer than half of them small,
+    share more than ``half`` crowded ones.  In one order for all, each can then
+    leave out its last ``half`` and still meet the other.
+    """
+    half = F.floor(F.col("shared") / 2).cast("int")
     pairs = (
-        holes.filter("b is not null")
+        holes.filter("not crowded")
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("n"), F.min("shared").alias("shared"))
         .filter(F.col("n") >= F.col("shared") - half)
         .select("a", "b")
     )
-    crowded = holes.filter("b is null").select("key", F.col("a").alias("set"), "shared")
-    heavy = crowded.groupBy("set", "shared").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > half)
-    kept = crowded.join(heavy.select("set", "shared", "n"), ["set", "shared"])
-    crowd = kept.groupBy("key").agg(F.count(F.lit(1)).alias("crowd"), F.min("set").alias("first"))
-    met = kept.join(crowd, "key").groupBy("set", "shared", "n").agg(
-        F.array_sort(F.collect_list(F.struct("crowd", "key", "first"))).alias("met")
-    )
-    gathered = met.select("set", F.explode(F.slice("met", F.lit(1), (F.col("n") - half).cast("int"))).alias("m"))
-    return pairs.unionByName(gathered.select(F.col("m.first").alias("a"), F.col("set").alias("b"))).distinct()
+    met = F.array_sort(F.collect_list(F.struct("key", "a")))
+    heavy = holes.filter("crowded").groupBy("b", "shared").agg(met.alias("met")).filter(F.size("met") > half)
+    leaders = F.array_distinct(F.slice("met", F.lit(1), F.size("met") - half)["a"])
+    return pairs.unionByName(heavy.select(F.explode(leaders).alias("a"), "b")).distinct()
 
 
 # ---------------------------------------------------------------- families
@@ -310,7 +312,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = docs.select("text").mapInArrow(sketch_batches, "key long, set long, shared int")
     holes = keys.repartition(parts, "key").sortWithinPartitions("key", "set")
-    holes = written(holes.mapInArrow(list_pairs, "key long, a long, b long, shared long"), "pigeonholes")
+    holes = written(holes.mapInArrow(list_pairs, "key long, a long, b long, shared long, crowded boolean"), "pigeonholes")
     families = components(candidate_edges(holes))
 
     texts = family_texts(docs, classes, families).repartition(parts, "root", "i", "j")
