@@ -1,12 +1,12 @@
 """Consecutive ids in a total order, computed without a single-partition window.
 
-Rows are range-partitioned on the order columns and sorted inside each
-partition; each row's position in its partition plus the row count of all
-earlier partitions is its rank.  The per-partition counts are one row per
-partition, so joining them back is a broadcast of a table whose size is the
-partition count, not the data.  With unique order keys the ids depend only
-on the order, never on how the data was split, so a recomputed task yields
-the same ids.
+Rows are range-partitioned on the order columns, sorted inside each partition
+and numbered there; a row's number plus the row count of all earlier
+partitions is its rank.  The numbered rows are written before they are
+counted, so that counts and numbers come from the same split.  The counts are
+one row per partition, so joining them back is a broadcast of a table whose
+size is the partition count, not the data.  With unique order keys the ids
+depend only on the order, never on how the data was split.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coachline.session import written
+
 _POS_BITS = 33
 
 
@@ -37,6 +39,7 @@ def assign_ids(
     tagged = tagged.withColumn("_part", F.shiftright("_mono", _POS_BITS)).withColumn(
         "_pos", F.col("_mono") - F.shiftleft(F.col("_part"), _POS_BITS)
     )
+    tagged = written(tagged, "ids")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

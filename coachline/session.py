@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,13 +50,14 @@ def local_session(cores: int = 8, partitions: int = 8, app: str = "coachline") -
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediate tables.
 
-    This is ``spark.checkpoint.dir`` as the session names it.  Only when it is
-    unset, as in a local run, a fresh local folder is made and set.
+    This is ``spark.checkpoint.dir`` as the session names it.  A local session
+    may leave it unset and gets a fresh folder; on a cluster that is an error,
+    since executors would not see a folder of one machine.
     """
-    found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        found = spark.sparkContext.getCheckpointDir()
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not found:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         found = tempfile.mkdtemp(prefix="coachline-")
         spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
@@ -65,3 +66,13 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under :func:`shared_dir` for one run's output."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` stored as Parquet in a fresh shared folder and read back with the same columns.
+
+    This cuts its lineage, fixes how its rows are split, and works for empty tables.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
