@@ -90,7 +90,7 @@ def terminal_edges(trips: DataFrame) -> DataFrame:
     )
 
 
-def terminal_reachability(trips: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def terminal_reachability(trips: DataFrame) -> DataFrame:
     """Reachable terminal pairs with the least hop count and the least total distance.
 
     Semi-naive iteration: each round extends only the pairs that improved in
@@ -109,10 +109,8 @@ def terminal_reachability(trips: DataFrame, max_rounds: int | None = None) -> Da
         F.col("length").alias("shortest_distance"),
     ).checkpoint()
     frontier = paths
-    rounds = 0
     key = ["from_terminal", "to_terminal"]
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
+    while True:
         step = (
             frontier.join(edges, frontier["to_terminal"] == edges["a"])
             .select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachline.functions.columns import (
@@ -25,31 +25,40 @@ from coachline.functions.columns import (
     ratio,
     route_label,
 )
+from coachline.functions.joins import left_join_named
 
 
 def distinct_details(t: Mapping[str, DataFrame], *cols: str) -> DataFrame:
-    """Booking details reduced to one row per copy, keeping the key and ``cols``."""
+    """Booking details reduced to one row per copy, keeping the key and ``cols``.
+
+    They are dealt by ticket first, so copies go and the join with the tickets
+    that follows both happen in that one shuffle.
+    """
+    return unique_by_ticket(t["booking_details"], *cols)
+
+
+def unique_by_ticket(details: DataFrame, *cols: str) -> DataFrame:
     keep = ["booking_id", "ticket_id"] + [c for c in cols if c not in ("booking_id", "ticket_id")]
-    return t["booking_details"].select(*keep).distinct()
+    return details.select(*keep).repartition("ticket_id").distinct()
+
 
+def tickets_of(t: Mapping[str, DataFrame], trips: DataFrame | None, *cols: str) -> DataFrame:
+    """Tickets with ``cols``, of the given trips only when there are any given."""
+    tickets = t["tickets"].select("ticket_id", "trip_id", *cols)
+    return tickets if trips is None else tickets.join(trips.select("trip_id"), "trip_id", "left_semi")
 
-def active_detail_tickets(t: Mapping[str, DataFrame]) -> DataFrame:
+
+def active_detail_tickets(t: Mapping[str, DataFrame], trips: DataFrame | None = None) -> DataFrame:
     """Active details joined to their tickets: ``trip_id, price, has_ic`` per detail."""
-    details = (
-        t["booking_details"]
-        .filter(is_active_detail())
-        .select("booking_id", "ticket_id", "passenger_ic")
-        .distinct()
-    )
-    tickets = t["tickets"].select("ticket_id", "trip_id", "price")
-    return details.join(tickets, "ticket_id").select(
+    details = unique_by_ticket(t["booking_details"].filter(is_active_detail()), "passenger_ic")
+    return details.join(tickets_of(t, trips, "price"), "ticket_id").select(
         "trip_id", "price", has_text("passenger_ic").alias("has_ic")
     )
 
 
-def trip_activity(t: Mapping[str, DataFrame]) -> DataFrame:
+def trip_activity(t: Mapping[str, DataFrame], trips: DataFrame | None = None) -> DataFrame:
     """Per trip with an active detail: all active details, those with an IC, and their fares."""
-    return active_detail_tickets(t).groupBy("trip_id").agg(
+    return active_detail_tickets(t, trips).groupBy("trip_id").agg(
         F.count(F.lit(1)).alias("active_details"),
         F.count(F.when(F.col("has_ic"), 1)).alias("passenger_count"),
         F.sum("price").alias("revenue"),
@@ -67,16 +76,17 @@ def trip_passenger_counts(t: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _ended_activity(t: Mapping[str, DataFrame]) -> DataFrame:
-    ended = t["trips"].filter(is_ended()).select(
+def _ended_activity(t: Mapping[str, DataFrame], period: Column | None = None) -> DataFrame:
+    trips = t["trips"] if period is None else t["trips"].filter(period)
+    ended = trips.filter(is_ended()).select(
         "trip_id", "trip_date_time", "available_seats", "distance", "start_terminal",
         "end_terminal", "bus_id",
     )
-    return ended.join(trip_activity(t), "trip_id")
+    return ended.join(trip_activity(t, ended), "trip_id")
 
 
-def _low_load(t: Mapping[str, DataFrame], threshold) -> DataFrame:
-    base = _ended_activity(t)
+def _low_load(t: Mapping[str, DataFrame], threshold, period: Column | None = None) -> DataFrame:
+    base = _ended_activity(t, period)
     pax = F.col("passenger_count")
     den = F.col("available_seats") + pax
     return base.filter(below_ratio(pax, den, threshold)).withColumn("load_factor", ratio(pax, den))
@@ -111,14 +121,14 @@ def low_load_trip_details(
     t: Mapping[str, DataFrame], start=KPI_START, end=KPI_END, threshold=0.4
 ) -> DataFrame:
     """Low-load ended trips within the period, with route, operator and bus type."""
-    trips = _low_load(t, threshold).filter(in_period(start, end))
+    trips = _low_load(t, threshold, in_period(start, end))
     return _label(trips, t).select(
         "trip_id", route_label().alias("route"), "company_name", "bus_type", "load_factor"
     )
 
 
-def _yield(t: Mapping[str, DataFrame]) -> DataFrame:
-    base = _ended_activity(t)
+def _yield(t: Mapping[str, DataFrame], period: Column | None = None) -> DataFrame:
+    base = _ended_activity(t, period)
     rpk = F.col("passenger_count") * F.col("distance")
     return base.select(
         "*",
@@ -145,28 +155,25 @@ def trip_passenger_yield(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def trip_yield_details(t: Mapping[str, DataFrame], start=KPI_START, end=KPI_END) -> DataFrame:
     """Passenger yield of ended trips within the period, labelled with route and operator."""
-    trips = _yield(t).filter(in_period(start, end))
+    trips = _yield(t, in_period(start, end))
     return _label(trips, t).select(
         "trip_id", route_label().alias("route"), "company_name", "revenue_per_rpk"
     )
 
 
-def trip_net_revenue(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Fares plus extension fees minus refunds over every booking detail of each trip.
+def trip_net_revenue(t: Mapping[str, DataFrame], trips: DataFrame | None = None) -> DataFrame:
+    """Fares plus extension fees minus refunds over every booking detail of each trip, or of ``trips`` alone.
 
     Details count whatever their status, when their ticket and booking exist;
     an unmatched extension or refund adds 0.
     """
     details = distinct_details(t, "extension_id", "refund_id")
     details = details.join(t["bookings"].select("booking_id"), "booking_id", "left_semi")
-    tickets = t["tickets"].select("ticket_id", "trip_id", "price")
     ext = t["extensions"].select("extension_id", "extension_fees")
     ref = t["refunds"].select("refund_id", "refund_amount")
-    joined = (
-        details.join(tickets, "ticket_id")
-        .join(ext, "extension_id", "left")
-        .join(ref, "refund_id", "left")
-    )
+    joined = details.join(tickets_of(t, trips, "price"), "ticket_id")
+    joined = left_join_named(joined, ext, "extension_id", "ticket_id")
+    joined = left_join_named(joined, ref, "refund_id", "ticket_id")
     amount = (
         F.col("price")
         + F.coalesce("extension_fees", F.lit(0))
@@ -177,11 +184,10 @@ def trip_net_revenue(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def ended_trips_without_passengers(t: Mapping[str, DataFrame]) -> DataFrame:
     """Ended trips none of whose tickets carries an active booking detail."""
-    busy = active_detail_tickets(t).select("trip_id")
+    ended = t["trips"].filter(is_ended())
+    busy = active_detail_tickets(t, ended).select("trip_id")
     return (
-        t["trips"]
-        .filter(is_ended())
-        .join(busy, "trip_id", "left_anti")
+        ended.join(busy, "trip_id", "left_anti")
         .select("trip_id", "trip_date_time", "available_seats", "trip_status")
     )
 
@@ -192,7 +198,7 @@ def company_revenue_reconciliation(t: Mapping[str, DataFrame]) -> DataFrame:
     buses = t["buses"].select("bus_id", "company_id")
     per_company = (
         ended.join(buses, "bus_id")
-        .join(trip_net_revenue(t), "trip_id", "left")
+        .join(trip_net_revenue(t, ended), "trip_id", "left")
         .groupBy("company_id")
         .agg(F.sum(F.coalesce("net_revenue", F.lit(0))).alias("recomputed"))
     )
