@@ -1,54 +1,47 @@
-"""Sequential judgment of requests per trip, split into chunks for hot trips.
+"""Sequential judgment of requests per trip, in slices that may cut a trip.
 
-Ticket issue and status change requests depend on earlier ones for the same
-trip: a rejected ticket request uses no seats, so a later smaller one can
-pass, and a status change sees the status left by the last accepted change.
-A running sum or ``lag`` cannot express that; it is a fold in ``seq`` order.
+Ticket issue, status changes, replays and merges depend on what happened to
+the same trip before: a rejected ticket request uses no seats, so a later
+smaller one can pass, and a status change sees the status left by the last
+accepted change.  A running sum or ``lag`` cannot express that; it is a fold
+in ``seq`` order.
 
-Most trips have few requests, and each is folded in one ``applyInPandas``
-group.  A trip with more than ``max_group_rows`` requests is cut into chunks
-by ``seq`` range so that no task holds the whole trip:
+All rows are sorted by trip and ``seq`` and cut into slices of equal size, so
+that one busy trip spreads over as many slices as it needs:
 
-1. each chunk is folded once from *every* possible start state, giving its
-   transition table (the state space is small: seat counts up to the bus
-   capacity, or five status classes);
-2. the tables of one trip are chained in chunk order, which yields the true
-   start state of every chunk (one row per chunk, so this group is small);
-3. each chunk is folded again from its true start state to judge its rows.
+1. for trips that a slice border cuts, each part is folded from *every* state
+   it could start in (there are few), which yields its transition table;
+2. the tables of a trip, one per slice at most, are chained in order, which
+   tells the true state at every border;
+3. every slice is folded on its own, its first trip from that state.
 
-The result is exactly the single-group fold, whatever the chunking.
+The result is exactly that of one fold per trip, wherever the borders fall.
+
+A machine says what a fold does.  Its ``columns`` are what it reads of a row,
+``begin`` gives a trip's first state, ``states`` all that it can be in,
+``step`` judges a row and gives the next state.  Parts of a state that no
+judgment depends on start as ``KEEP`` in a table and are filled in by ``resume``.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
 from coachline.functions.workers import ship_with_job
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from coachline.session import written
 
 # Status classes of the status machine, by upper-cased text.
 PLANNING, SCHEDULED, END, CANCELLED, OTHER = 0, 1, 2, 3, 4
 STATUS_CLASSES = {"PLANNING": PLANNING, "SCHEDULED": SCHEDULED, "END": END, "CANCELLED": CANCELLED}
-
-DEFAULT_MAX_GROUP_ROWS = 200_000
+KEEP = "\0keep"
 
 ship_with_job(__name__)
 
 
-def status_class(c) -> object:
-    """Spark expression: the status class of a text column, OTHER when unknown."""
+def status_class(c: Column) -> Column:
+    """The status class of a text column, OTHER when unknown."""
     u = F.upper(c)
     expr = F.lit(OTHER)
     for name, code in STATUS_CLASSES.items():
@@ -56,333 +49,145 @@ def status_class(c) -> object:
     return expr
 
 
-def _none(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    return v
+def resume(start: tuple, end: tuple) -> tuple:
+    """The state after a part of a trip: what the part left alone stays as at its start."""
+    return tuple(a if b == KEEP else b for a, b in zip(start, end))
 
 
-def _group_starts(pdf: pd.DataFrame) -> np.ndarray:
-    """True where a row starts a new (trip, chunk) group of a sorted frame."""
-    keys = [pdf["trip_id"].to_numpy()]
-    if "_chunk" in pdf.columns:
-        keys.append(pdf["_chunk"].to_numpy())
-    starts = np.zeros(len(pdf), dtype=bool)
-    if len(pdf):
-        starts[0] = True
-        for k in keys:
-            starts[1:] |= k[1:] != k[:-1]
-    return starts
-
-
-def fold_partitions(run, keys: list[str]):
-    """A ``mapInPandas`` function applying ``run`` to whole groups of a sorted partition.
+class IssueMachine:
+    """Seats start at the trip's unsold seats and grow by each accepted quantity."""
 
-    Rows arrive in Arrow batches sorted by ``keys`` then ``seq``; a group cut
-    by a batch boundary is held back and joined to the next batch, so
-    ``run`` always sees complete groups.  At most one group is held at a time.
-    """
+    columns = ["quantity", "_sreason", "_scode", "_s0", "_cap"]
+    result = "accepted boolean, reason string, code int, seats_before int"
 
-    def apply(batches):
-        pending = None
-        for pdf in batches:
-            if pending is not None and len(pending):
-                pdf = pd.concat([pending, pdf], ignore_index=True)
-            if not len(pdf):
-                continue
-            last = np.ones(len(pdf), dtype=bool)
-            for k in keys:
-                col = pdf[k].to_numpy()
-                last &= col == col[-1]
-            first_of_last = int(np.argmax(last))
-            done, pending = pdf.iloc[:first_of_last], pdf.iloc[first_of_last:]
-            if len(done):
-                yield run(done.reset_index(drop=True))
-        if pending is not None and len(pending):
-            yield run(pending.reset_index(drop=True))
-
-    return apply
+    def begin(self, row: tuple) -> tuple:
+        return (row[3],)
 
+    def states(self, row: tuple) -> list[tuple]:
+        return [(s,) for s in range(row[3], max(row[3], row[4]) + 1)]
 
-class IssueMachine:
-    """Seats start at the trip's unsold seats and grow by each accepted quantity."""
+    def step(self, state: tuple, row: tuple) -> tuple[tuple, tuple]:
+        (seats,), (quantity, reason, code, _, capacity) = state, row
+        if reason is not None:
+            return (False, reason, code, seats), state
+        if seats + quantity > capacity:
+            return (False, "OVER_CAPACITY", -20006, seats), state
+        return (True, None, None, seats), (seats + quantity,)
 
-    run_schema = StructType(
-        [
-            StructField("seq", LongType()),
-            StructField("trip_id", LongType()),
-            StructField("accepted", BooleanType()),
-            StructField("reason", StringType()),
-            StructField("code", IntegerType()),
-            StructField("seats_before", IntegerType()),
-        ]
-    )
 
-    @staticmethod
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Judge rows sorted by group, then ``seq``; each group starts from its ``_st``."""
-        groups = _group_starts(pdf)
-        st0 = pdf["_st"].to_numpy()
-        caps = pdf["_cap"].to_numpy()
-        qty = pdf["quantity"].to_numpy()
-        sreason = pdf["_sreason"].to_numpy()
-        scode = pdf["_scode"].to_numpy()
-        n = len(pdf)
-        acc, rsn, code, before = [False] * n, [None] * n, [None] * n, [0] * n
-        s = cap = 0
-        for i in range(n):
-            if groups[i]:
-                s, cap = int(st0[i]), int(caps[i])
-            before[i] = s
-            sr = _none(sreason[i])
-            if sr is not None:
-                rsn[i], code[i] = sr, int(scode[i])
-            elif s + int(qty[i]) <= cap:
-                acc[i] = True
-                s += int(qty[i])
-            else:
-                rsn[i], code[i] = "OVER_CAPACITY", -20006
-        return pd.DataFrame(
-            {
-                "seq": pdf["seq"].to_numpy(),
-                "trip_id": pdf["trip_id"].to_numpy(),
-                "accepted": acc,
-                "reason": rsn,
-                "code": pd.array(code, dtype="Int32"),
-                "seats_before": pd.array(before, dtype="Int32"),
-            }
-        )
-
-    @staticmethod
-    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Transition table of one chunk: end seats for every start seat lo..hi."""
-        pdf = pdf.sort_values("seq", kind="stable")
-        s0 = int(pdf["_s0"].iloc[0])
-        cap = int(pdf["_cap"].iloc[0])
-        lo, hi = s0, max(s0, cap)
-        states = np.arange(lo, hi + 1, dtype=np.int64)
-        live = pdf[pdf["_sreason"].isna()]
-        for q in live["quantity"].to_numpy(dtype=np.int64):
-            states = np.where(states + q <= cap, states + q, states)
-        return pd.DataFrame(
-            {
-                "trip_id": [int(pdf["trip_id"].iloc[0])],
-                "_chunk": [int(pdf["_chunk"].iloc[0])],
-                "_lo": [lo],
-                "_ends": [states.tolist()],
-                "_texts": [None],
-                "_st0": [s0],
-                "_text0": [None],
-            }
-        )
+def status_fault(status: int, new: int, passengers: int, seats: int, least: int) -> tuple[str, int] | None:
+    """Why a trip may not go from one status class to another, or None."""
+    if status == END:
+        return "ALREADY_ENDED", -20008
+    if new == END and passengers < least:
+        return "TOO_FEW_TO_END", -20009
+    if new == SCHEDULED and status == PLANNING and seats < least:
+        return "TOO_FEW_SEATS", -20009
+    if new == SCHEDULED and status != PLANNING and passengers < least:
+        return "TOO_FEW_PASSENGERS", -20010
+    return None
 
 
 class StatusMachine:
     """The trip status as stored, then as set by each accepted change."""
 
+    columns = ["_new_cat", "new_status", "_sreason", "_scode", "_pax", "_seats", "_st", "_st_text"]
+    result = "accepted boolean, reason string, code int, old_status string, settles boolean"
+
     def __init__(self, min_passengers: int = 15):
         self.min_passengers = min_passengers
 
-    run_schema = StructType(
-        [
-            StructField("seq", LongType()),
-            StructField("trip_id", LongType()),
-            StructField("accepted", BooleanType()),
-            StructField("reason", StringType()),
-            StructField("code", IntegerType()),
-            StructField("old_status", StringType()),
-            StructField("settles", BooleanType()),
-        ]
-    )
+    def begin(self, row: tuple) -> tuple:
+        return row[6], row[7]
 
-    def _judge(self, cat: int, new_cat: int, pax: int, seats: int):
-        """Reason and code for a request with valid input, or None when accepted."""
-        need = self.min_passengers
-        if cat == END:
-            return "ALREADY_ENDED", -20008
-        if new_cat == END and pax < need:
-            return "TOO_FEW_TO_END", -20009
-        if new_cat == SCHEDULED and cat == PLANNING and seats < need:
-            return "TOO_FEW_SEATS", -20009
-        if new_cat == SCHEDULED and cat != PLANNING and pax < need:
-            return "TOO_FEW_PASSENGERS", -20010
-        return None
-
-    def _walk(self, pdf: pd.DataFrame, cat: int, text, restart: np.ndarray | None = None):
-        """Fold sorted rows from (cat, text); rows flagged in ``restart`` reset to their ``_st``.
-
-        Returns per-row ``(accepted, reason, code, old_status, settles)`` and the end state.
-        """
-        n = len(pdf)
-        new_cats = pdf["_new_cat"].to_numpy()
-        new_texts = pdf["new_status"].to_numpy()
-        sreason = pdf["_sreason"].to_numpy()
-        scode = pdf["_scode"].to_numpy()
-        paxs = pdf["_pax"].to_numpy()
-        seatss = pdf["_seats"].to_numpy()
-        st0 = pdf["_st"].to_numpy() if restart is not None else None
-        text0 = pdf["_st_text"].to_numpy() if restart is not None else None
-        out = [None] * n
-        for i in range(n):
-            if restart is not None and restart[i]:
-                cat, text = int(st0[i]), _none(text0[i])
-            sr = _none(sreason[i])
-            if sr is not None:
-                out[i] = (False, sr, _none(scode[i]), text, False)
-                continue
-            new_cat = int(new_cats[i])
-            verdict = self._judge(cat, new_cat, int(paxs[i]), int(seatss[i]))
-            if verdict is not None:
-                out[i] = (False, verdict[0], verdict[1], text, False)
-            else:
-                out[i] = (True, None, None, text, cat == SCHEDULED and new_cat == END)
-                cat, text = new_cat, new_texts[i]
-        return out, cat, text
-
-    def run(self, pdf: pd.DataFrame) -> pd.DataFrame:
-        """Judge rows sorted by group, then ``seq``; each group starts from ``_st``."""
-        out, _, _ = self._walk(pdf, 0, None, _group_starts(pdf))
-        acc, rsn, code, old, settles = zip(*out) if out else ((), (), (), (), ())
-        return pd.DataFrame(
-            {
-                "seq": pdf["seq"].to_numpy(),
-                "trip_id": pdf["trip_id"].to_numpy(),
-                "accepted": list(acc),
-                "reason": list(rsn),
-                "code": pd.array([None if c is None else int(c) for c in code], dtype="Int32"),
-                "old_status": list(old),
-                "settles": list(settles),
-            }
-        )
-
-    def summarize(self, pdf: pd.DataFrame) -> pd.DataFrame:
-        """End class and last accepted text of one chunk for each of the five start classes."""
-        pdf = pdf.sort_values("seq", kind="stable")
-        ends, texts = [], []
-        for start in range(5):
-            _, cat, text = self._walk(pdf, start, None)
-            ends.append(cat)
-            texts.append(text)
-        return pd.DataFrame(
-            {
-                "trip_id": [int(pdf["trip_id"].iloc[0])],
-                "_chunk": [int(pdf["_chunk"].iloc[0])],
-                "_lo": [0],
-                "_ends": [ends],
-                "_texts": [texts],
-                "_st0": [int(pdf["_st"].iloc[0])],
-                "_text0": [_none(pdf["_st_text"].iloc[0])],
-            }
-        )
-
-
-SUMMARY_SCHEMA = StructType(
-    [
-        StructField("trip_id", LongType()),
-        StructField("_chunk", LongType()),
-        StructField("_lo", LongType()),
-        StructField("_ends", ArrayType(LongType())),
-        StructField("_texts", ArrayType(StringType())),
-        StructField("_st0", LongType()),
-        StructField("_text0", StringType()),
-    ]
-)
-START_SCHEMA = StructType(
-    [
-        StructField("trip_id", LongType()),
-        StructField("_chunk", LongType()),
-        StructField("_st", LongType()),
-        StructField("_st_text", StringType()),
-    ]
-)
-
-
-def _chain(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Chain one trip's chunk tables in order; the start state of every chunk."""
-    pdf = pdf.sort_values("_chunk")
-    st = int(pdf["_st0"].iloc[0])
-    text = _none(pdf["_text0"].iloc[0])
-    rows = []
-    for chunk, lo, ends, texts in zip(pdf["_chunk"], pdf["_lo"], pdf["_ends"], pdf["_texts"]):
-        rows.append((int(pdf["trip_id"].iloc[0]), int(chunk), st, text))
-        i = st - int(lo)
-        if texts is not None:
-            last = texts[i]
-            if last is not None:
-                text = last
-        st = int(ends[i])
-    return pd.DataFrame(rows, columns=["trip_id", "_chunk", "_st", "_st_text"])
-
-
-def _sorted_fold(df: DataFrame, keys: list[str], run, schema) -> DataFrame:
-    """Hash-partition by ``keys``, sort by ``keys`` and ``seq``, fold each partition once."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartition(n, *keys).sortWithinPartitions(*keys, "seq")
-    return ordered.mapInPandas(fold_partitions(run, keys), schema)
-
-
-def request_counts(requests: DataFrame) -> DataFrame:
-    """Rows, first and last ``seq`` per trip: a cheap upper bound on each trip's fold input.
-
-    Reads two columns of the raw log and aggregates them partially on the
-    map side, so finding hot trips never runs the joins of the fold input.
-    """
-    return requests.groupBy("trip_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo_seq"), F.max("seq").alias("_hi_seq")
-    )
+    def states(self, row: tuple) -> list[tuple]:
+        return [(status, KEEP) for status in (PLANNING, SCHEDULED, END, CANCELLED, OTHER)]
 
+    def step(self, state: tuple, row: tuple) -> tuple[tuple, tuple]:
+        (status, text), (new, new_text, reason, code, passengers, seats, _, _) = state, row
+        fault = (reason, code) if reason is not None else status_fault(status, new, passengers, seats, self.min_passengers)
+        if fault is not None:
+            return (False, *fault, text, False), state
+        return (True, None, None, text, status == SCHEDULED and new == END), (new, new_text)
 
-def fold_requests(
-    rows: DataFrame,
-    machine,
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-    counts: DataFrame | None = None,
-) -> DataFrame:
-    """Judge ``rows`` (requests of foldable trips) per trip in ``seq`` order.
 
-    ``rows`` carries ``trip_id``, ``seq``, ``_st`` / ``_st_text`` (the trip's
-    start state) and the machine's own columns.  Hot trips, those with more
-    than ``max_group_rows`` requests, are found from ``counts`` (see
-    :func:`request_counts`; by default counted on ``rows``).  There are at
-    most rows / ``max_group_rows`` of them, so their list is broadcast.
+def rows_of(table: pa.Table, columns: list[str]) -> list[tuple]:
+    return list(zip(*(table[c].to_pylist() for c in columns)))
+
+
+def transitions(machine):
+    """The end state of a trip's rows in one slice, for every state they could start in."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("seq")
+        rows = rows_of(table, machine.columns)
+        starts = machine.states(rows[0])
+        ends = {s: s for s in starts}
+        for row in rows:
+            after = {s: machine.step(s, row)[1] for s in set(ends.values())}
+            ends = {s: after[e] for s, e in ends.items()}
+        known = {"begin": machine.begin(rows[0]), "ends": list(ends.items())}
+        return pa.table({"trip_id": table["trip_id"][:1], "_slice": table["_slice"][:1], "known": [repr(known)]})
+
+    return run
+
+
+def judge(machine, borders: dict[int, tuple[int, tuple]]):
+    """Fold whole slices; ``borders`` has the trip and state that a slice goes on with."""
+    kinds = machine.result.split(", ")
+    types = {"boolean": pa.bool_(), "string": pa.string(), "int": pa.int32(), "long": pa.int64()}
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("trip_id", "ascending"), ("seq", "ascending")])
+        cut, carried = borders.get(table["_slice"][0].as_py(), (None, None))
+        now, state, out = None, None, []
+        for trip, row in zip(table["trip_id"].to_pylist(), rows_of(table, machine.columns)):
+            if trip != now:
+                now, state = trip, carried if trip == cut else machine.begin(row)
+            verdict, state = machine.step(state, row)
+            out.append(verdict)
+        judged = {k.split()[0]: pa.array(c, types[k.split()[1]]) for k, c in zip(kinds, zip(*out))}
+        return pa.table({"seq": table["seq"], "trip_id": table["trip_id"], **judged})
+
+    return run
+
+
+def fold_requests(rows: DataFrame, machine, slices: int | None = None) -> DataFrame:
+    """Judge ``rows`` per trip in ``seq`` order: ``seq``, ``trip_id`` and the machine's result.
+
+    ``rows`` has a trip and a unique ``seq`` in every row, and the machine's
+    columns.  The sorted slices are written first, so that every step sees the
+    same borders; there is one per shuffle partition unless ``slices`` says
+    otherwise.  What comes to Spark's driver is at most two transition tables per slice.
     """
-    if "_st_text" not in rows.columns:
-        rows = rows.withColumn("_st_text", F.lit(None).cast("string"))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return machine.run(pdf)
-
-    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat(
-            [machine.summarize(g) for _, g in pdf.groupby(["trip_id", "_chunk"], sort=False)],
-            ignore_index=True,
-        )
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat([_chain(g) for _, g in pdf.groupby("trip_id", sort=False)], ignore_index=True)
-
-    stats = counts if counts is not None else request_counts(rows)
-    hot = stats.filter(F.col("_n") > max_group_rows)
-    if hot.isEmpty():
-        return _sorted_fold(rows, ["trip_id"], run, machine.run_schema)
-
-    nchunks = F.ceil(F.col("_n") / F.lit(max_group_rows))
-    span = F.col("_hi_seq") - F.col("_lo_seq") + 1
-    rows = rows.join(F.broadcast(hot), "trip_id", "left").withColumn(
-        "_chunk",
-        F.when(F.col("_n").isNull(), F.lit(0))
-        .otherwise(F.floor((F.col("seq") - F.col("_lo_seq")) * nchunks / span))
-        .cast("bigint"),
+    n = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = rows.select("trip_id", "seq", *machine.columns)
+    sliced = written(kept.repartitionByRange(n, "trip_id", "seq").withColumn("_slice", F.spark_partition_id()), "slices")
+    cut = sliced.groupBy("trip_id").agg(F.min("_slice").alias("a"), F.max("_slice").alias("b")).filter("a < b")
+    tables = (
+        sliced.join(cut.select("trip_id"), "trip_id", "left_semi")
+        .groupBy("_slice", "trip_id")
+        .applyInArrow(transitions(machine), "trip_id long, _slice int, known string")
     )
-    small = rows.filter(F.col("_n").isNull()).drop("_n", "_lo_seq", "_hi_seq", "_chunk")
-    big = rows.filter(F.col("_n").isNotNull()).drop("_n", "_lo_seq", "_hi_seq")
-
-    judged_small = _sorted_fold(small, ["trip_id"], run, machine.run_schema)
-    summaries = _sorted_fold(big, ["trip_id", "_chunk"], summarize, SUMMARY_SCHEMA)
-    starts = summaries.withColumn("seq", F.col("_chunk"))
-    starts = _sorted_fold(starts, ["trip_id"], chain, START_SCHEMA)
-    big = big.drop("_st", "_st_text").join(starts, ["trip_id", "_chunk"])
-    judged_big = _sorted_fold(big, ["trip_id", "_chunk"], run, machine.run_schema)
-    return judged_small.unionByName(judged_big)
+    borders, state, before = {}, None, None
+    for part in sorted(tables.collect(), key=lambda r: (r.trip_id, r["_slice"])):
+        known = literal(part.known)
+        if part.trip_id == before:
+            borders[part["_slice"]] = (part.trip_id, state)
+        else:
+            before, state = part.trip_id, known["begin"]
+        state = resume(state, follow(dict(known["ends"]), state))
+    return sliced.groupBy("_slice").applyInArrow(judge(machine, borders), f"seq long, trip_id long, {machine.result}")
+
+
+def literal(text: str):
+    from ast import literal_eval
+
+    return literal_eval(text)
+
+
+def follow(ends: dict[tuple, tuple], state: tuple) -> tuple:
+    """The end that belongs to a state; starts with ``KEEP`` stand for any value there."""
+    if state in ends:
+        return ends[state]
+    return next(end for start, end in ends.items() if all(a in (KEEP, b) for a, b in zip(start, state)))

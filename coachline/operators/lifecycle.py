@@ -21,7 +21,7 @@ from coachline.functions.columns import RUN_NOW, RUN_USER, has_text, is_active_d
 from coachline.operators import fold
 from coachline.operators.audit import AUDIT_ID_START, TRIP_COLUMNS, stamp_updates, trip_struct
 from coachline.operators.ids import assign_ids, next_id_start
-from coachline.operators.kpis import trip_net_revenue
+from coachline.operators.kpis import active_detail_tickets, trip_net_revenue
 from coachline.operators.requests import requests_of
 
 # First ids of generated refunds and tickets, unless existing ids run higher.
@@ -217,16 +217,13 @@ def prepare_ticket_requests(t: Mapping[str, DataFrame], reqs: DataFrame) -> Data
         sreason.alias("_sreason"),
         scode.cast("int").alias("_scode"),
         F.col("available_seats").cast("long").alias("_s0"),
-        F.col("available_seats").cast("long").alias("_st"),
         F.col("bus_capacity").cast("long").alias("_cap"),
         foldable.alias("_foldable"),
     )
 
 
 def judge_ticket_requests(
-    t: Mapping[str, DataFrame],
-    raw_requests: DataFrame,
-    max_group_rows: int = fold.DEFAULT_MAX_GROUP_ROWS,
+    t: Mapping[str, DataFrame], raw_requests: DataFrame, slices: int | None = None
 ) -> DataFrame:
     """Outcomes of ticket requests with ``seats_before``.
 
@@ -245,9 +242,7 @@ def judge_ticket_requests(
         F.col("_s0").cast("int").alias("seats_before"),
     )
     rows = x.filter(F.col("_foldable")).drop("_foldable")
-    counts = fold.request_counts(raw_requests.filter(F.col("kind") == "issue"))
-    judged = fold.fold_requests(rows, fold.IssueMachine, max_group_rows, counts)
-    return fixed.unionByName(judged)
+    return fixed.unionByName(fold.fold_requests(rows, fold.IssueMachine(), slices))
 
 
 def issued_tickets(
@@ -327,9 +322,8 @@ def issue_tickets(
     raw_requests: DataFrame,
     now=RUN_NOW,
     user: str = RUN_USER,
-    max_group_rows: int = fold.DEFAULT_MAX_GROUP_ROWS,
 ) -> IssueResult:
-    outcomes = judge_ticket_requests(t, raw_requests, max_group_rows)
+    outcomes = judge_ticket_requests(t, raw_requests)
     return IssueResult(
         outcomes,
         issued_tickets(t, raw_requests, outcomes),
@@ -341,16 +335,9 @@ def issue_tickets(
 # ------------------------------------------------------------------ status changes
 
 
-def trip_pax(t: Mapping[str, DataFrame]) -> DataFrame:
+def trip_pax(t: Mapping[str, DataFrame], trips: DataFrame | None = None) -> DataFrame:
     """Active details per trip (any IC), the passenger count the status rules use."""
-    details = (
-        t["booking_details"].filter(is_active_detail()).select("booking_id", "ticket_id").distinct()
-    )
-    return (
-        details.join(t["tickets"].select("ticket_id", "trip_id"), "ticket_id")
-        .groupBy("trip_id")
-        .agg(F.count(F.lit(1)).alias("_pax"))
-    )
+    return active_detail_tickets(t, trips).groupBy("trip_id").agg(F.count(F.lit(1)).alias("_pax"))
 
 
 def prepare_status_requests(
@@ -404,7 +391,7 @@ def judge_status_changes(
     t: Mapping[str, DataFrame],
     raw_requests: DataFrame,
     min_passengers: int = 15,
-    max_group_rows: int = fold.DEFAULT_MAX_GROUP_ROWS,
+    slices: int | None = None,
 ) -> DataFrame:
     """Outcomes of status change requests with ``old_status`` and ``settles``."""
     x = prepare_status_requests(t, requests_of(raw_requests, "status", ["trip_id", "new_status"]))
@@ -418,9 +405,7 @@ def judge_status_changes(
         F.lit(False).alias("settles"),
     )
     rows = x.filter(F.col("_foldable")).drop("_foldable", "_freason", "_fcode")
-    counts = fold.request_counts(raw_requests.filter(F.col("kind") == "status"))
-    judged = fold.fold_requests(rows, fold.StatusMachine(min_passengers), max_group_rows, counts)
-    return fixed.unionByName(judged)
+    return fixed.unionByName(fold.fold_requests(rows, fold.StatusMachine(min_passengers), slices))
 
 
 def status_change_trips(
@@ -466,7 +451,7 @@ def settled_company_revenue(t: Mapping[str, DataFrame], outcomes: DataFrame) ->
     """Every company; revenue grows by the net revenue of each settling trip on its buses."""
     settling = _settling(t, outcomes).join(t["buses"].select("bus_id", "company_id"), "bus_id")
     added = (
-        settling.join(trip_net_revenue(t), "trip_id", "left")
+        settling.join(trip_net_revenue(t, settling), "trip_id", "left")
         .groupBy("company_id")
         .agg(F.sum(F.coalesce("net_revenue", F.lit(0))).alias("_added"))
     )
@@ -520,9 +505,8 @@ def apply_status_changes(
     now=RUN_NOW,
     user: str = RUN_USER,
     min_passengers: int = 15,
-    max_group_rows: int = fold.DEFAULT_MAX_GROUP_ROWS,
 ) -> StatusResult:
-    outcomes = judge_status_changes(t, raw_requests, min_passengers, max_group_rows)
+    outcomes = judge_status_changes(t, raw_requests, min_passengers)
     return StatusResult(
         outcomes,
         status_change_trips(t, raw_requests, outcomes),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachline.operators import audit, ids, kpis, lifecycle, quality, reports, requests
+from coachline.operators import audit, bookings, ids, kpis, lifecycle, quality, replay, reports, requests
 from coachline.plans import snapshots
 from coachline.session import fresh_dir, tune
 from coachline.sources.tables import read_table, station
@@ -330,15 +330,47 @@ def forecast_trip_passengers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_trip_requests(spark: SparkSession, root: str) -> DataFrame:
-    from coachline.operators import replay
+    """Replay all requests into a fresh snapshot; returns their outcomes."""
+    t = _t(spark, root)
+    return snapshots.run_replay(spark, t, t["trip_requests"], fresh_dir(spark, "replay"))["outcomes"]
+
 
+def replayed_trips(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return replay.replay_trip_requests(t, t["trip_requests"])
+    raw = t["trip_requests"]
+    return replay.replayed_trips(t, raw, replay.replay_outcomes(t, raw))
 
 
 def upsert_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every trip change merged into the trips snapshot."""
-    from coachline.operators import replay
+    """Merge the trip change feed into a fresh snapshot; returns the changes' outcomes."""
+    t = _t(spark, root)
+    return snapshots.run_trip_merge(spark, t, t["trip_changes"], fresh_dir(spark, "merge"))["outcomes"]
+
 
+def merged_trips(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return replay.upsert_trips(t, t["trip_changes"])["outcomes"]
+    return replay.upsert_trips(t, snapshots.ingest_trip_changes(t["trip_changes"])[0])["trips"]
+
+
+# ---------------------------------------------------------------- bookings and shifts
+
+
+def build_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Write the sales table into a fresh folder; returns its rows."""
+    return snapshots.run_sales_mart(spark, _t(spark, root), fresh_dir(spark, "sales-mart"))
+
+
+def double_booked_seats(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.double_booked_seats(_t(spark, root))
+
+
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.reconcile_payments(_t(spark, root))
+
+
+def driver_shift_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.driver_shift_conflicts(_t(spark, root)["driver_lists"])
+
+
+def delete_guards(spark: SparkSession, root: str) -> DataFrame:
+    return quality.delete_guards(_t(spark, root))

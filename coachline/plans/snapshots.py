@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.functions.columns import RUN_NOW, RUN_USER
-from coachline.operators import lifecycle, quality
+from coachline.operators import bookings, lifecycle, quality, replay
 from coachline.operators.requests import KINDS, distinct_requests, quarantined_requests
 from coachline.sources.schemas import ALL_SCHEMAS, TRIP_CHANGES
 from coachline.sources.tables import read_table
@@ -30,12 +30,12 @@ MANIFEST = "_manifest"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (overwrite) and return the written table read back."""
+    """Write ``df`` to ``path`` (overwrite) and return the written table, which may be empty, read back."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_tables(
@@ -146,6 +146,35 @@ def run_status_changes(
     return written
 
 
+def run_replay(
+    spark: SparkSession, t: Mapping[str, DataFrame], raw_requests: DataFrame, out_dir: str,
+    now=RUN_NOW, user: str = RUN_USER,
+) -> dict[str, DataFrame]:
+    """Replay all requests in one order and write every table that they change."""
+    outcomes = write_table(replay.replay_outcomes(t, raw_requests), f"{out_dir}/outcomes")
+    written = _write_rest(out_dir, replay.replay_effects(t, raw_requests, outcomes, now, user))
+    written["outcomes"] = outcomes
+    mark_complete(spark, out_dir, list(written))
+    return written
+
+
+def run_trip_merge(spark: SparkSession, t: Mapping[str, DataFrame], changes: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Merge the trip change feed and write outcomes, merged trips and audit rows."""
+    kept, _ = ingest_trip_changes(changes)
+    written = _write_rest(out_dir, replay.upsert_trips(t, kept))
+    mark_complete(spark, out_dir, list(written))
+    return written
+
+
+def run_sales_mart(spark: SparkSession, t: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write all sales partitioned by year and month of departure; sales without a trip date have their own folder."""
+    sales = bookings.sales(t)
+    dated = sales.withColumn("year", F.year("trip_date_time")).withColumn("month", F.month("trip_date_time"))
+    mart = write_table(dated, f"{out_dir}/sales", ["year", "month"])
+    mark_complete(spark, out_dir, ["sales"])
+    return mart.select(*sales.columns)
+
+
 def load_station_snapshot(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Read the twelve raw tables strictly with their schemas and write them as one snapshot.
 

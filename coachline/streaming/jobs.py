@@ -11,8 +11,10 @@ so a restart resumes where it stopped without lost or repeated output:
   the latest epoch.
 
 Requests of one trip are judged in ``seq`` order with per-trip state that
-never expires.  Static inputs (trips, buses, tickets, pax) are the snapshot
-at start, joined stream-static.
+never expires.  The request log grows in that order, so a ``seq`` that is not
+above the trip's last one is a repeat, and one number per trip tells them all.
+Static inputs (trips, buses, tickets) are the snapshot at start, joined
+stream-static; what has to be computed from them is written once at start.
 
 Each ``(spark, root)`` function runs its stream over everything available
 (``availableNow``) into a fresh folder under the session's shared folder and
@@ -22,6 +24,7 @@ returns the sink read back as a table.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +34,16 @@ from coachline.functions.columns import is_active_detail
 from coachline.operators import audit, lifecycle, reports
 from coachline.operators.fold import IssueMachine, StatusMachine
 from coachline.operators.kpis import trip_net_revenue
-from coachline.session import fresh_dir, tune
+from coachline.operators.requests import KINDS
+from coachline.session import fresh_dir, tune, written
 from coachline.sources.schemas import ALL_SCHEMAS
 from coachline.sources.tables import station
 from coachline.streaming import state as st
 
+TARGETS = [*KINDS, "quarantine"]
 CANCEL_SCHEMA = "seq long, trip_id long, accepted boolean, reason string, code int"
+ISSUE_SCHEMA = f"seq long, trip_id long, {IssueMachine.result}"
+STATUS_SCHEMA = f"seq long, trip_id long, {StatusMachine.result}"
 
 
 def stream_glob(root: str, name: str) -> str:
@@ -44,12 +51,12 @@ def stream_glob(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def read_feed(spark: SparkSession, path: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(ALL_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def read_feed(
+    spark: SparkSession, path: str, name: str, bytes_per_batch: int = 1 << 30, files_per_batch: int | None = None
+) -> DataFrame:
+    """A table's files as a stream, in batches of bounded size."""
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(ALL_SCHEMAS[name]).option(*limit).parquet(path)
 
 
 def _run(query) -> None:
@@ -114,24 +121,23 @@ def cancellation_stream(t: Mapping[str, DataFrame], reqs: DataFrame) -> DataFram
     )
     x = (
         reqs.filter(F.col("kind") == "cancel")
-        .dropDuplicates(["seq"])
         .select("seq", "trip_id")
         .join(trips, "trip_id", "left")
         .withColumn("_found", F.coalesce("_found", F.lit(False)))
     )
     return x.groupBy("trip_id").applyInPandasWithState(
-        st.cancellations, CANCEL_SCHEMA, "status string", "append", GroupStateTimeout.NoTimeout
+        st.cancellations, CANCEL_SCHEMA, "last_seq long, status string", "append", GroupStateTimeout.NoTimeout
     )
 
 
 def ticket_issue_stream(t: Mapping[str, DataFrame], reqs: DataFrame) -> DataFrame:
     x = lifecycle.prepare_ticket_requests(
-        t, reqs.filter(F.col("kind") == "issue").dropDuplicates(["seq"])
+        t, reqs.filter(F.col("kind") == "issue")
     )
     return x.groupBy("trip_id").applyInPandasWithState(
         st.ticket_issues,
-        IssueMachine.run_schema,
-        "seats long",
+        ISSUE_SCHEMA,
+        "last_seq long, seats long",
         "append",
         GroupStateTimeout.NoTimeout,
     )
@@ -140,14 +146,12 @@ def ticket_issue_stream(t: Mapping[str, DataFrame], reqs: DataFrame) -> DataFram
 def status_change_stream(
     t: Mapping[str, DataFrame], reqs: DataFrame, min_passengers: int = 15
 ) -> DataFrame:
-    pax = lifecycle.trip_pax(t)
-    x = lifecycle.prepare_status_requests(
-        t, reqs.filter(F.col("kind") == "status").dropDuplicates(["seq"]), pax
-    )
+    pax = written(lifecycle.trip_pax(t), "passengers")
+    x = lifecycle.prepare_status_requests(t, reqs.filter(F.col("kind") == "status"), pax)
     return x.groupBy("trip_id").applyInPandasWithState(
         st.status_changes(min_passengers),
-        StatusMachine.run_schema,
-        "cat long, text string",
+        STATUS_SCHEMA,
+        "last_seq long, cat long, text string",
         "append",
         GroupStateTimeout.NoTimeout,
     )
@@ -188,6 +192,35 @@ def settled_revenue_stream(
     )
 
 
+# ---------------------------------------------------------------- request ingest
+
+
+def split_sink(reqs: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """Each new request under ``sink/<target>``: its kind, or ``quarantine`` for unknown kinds.
+
+    Requests may be redelivered at any time, so every ``seq`` is remembered.
+    A batch has a folder of its own in each output; replayed, it is rewritten.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        for target in TARGETS:
+            mine = batch.filter(F.col("target") == target).drop("target")
+            mine.write.mode("overwrite").parquet(f"{sink}/{target}/epoch={epoch_id}")
+        batch.unpersist()
+
+    target = F.when(F.col("kind").isin(KINDS), F.col("kind")).otherwise("quarantine")
+    new = reqs.filter("seq is not null").dropDuplicates(["seq"]).withColumn("target", target)
+    writer = new.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.foreachBatch(write).start()
+
+
+def read_target(spark: SparkSession, sink: str, target: str) -> DataFrame:
+    """Requests that :func:`split_sink` sent to ``target``, with the columns of the request log."""
+    return spark.read.schema(ALL_SCHEMAS["trip_requests"]).parquet(f"{sink}/{target}/*")
+
+
 # ---------------------------------------------------------------- live KPIs
 
 
@@ -224,6 +257,15 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
     return read_feed(spark, stream_glob(root, "trip_requests"), "trip_requests")
 
 
+def stream_ingest_trip_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the request feed into one output per kind and a quarantine; returns all with their ``target``."""
+    tune(spark)
+    sink, ck = _dirs(spark, "stream-ingest")
+    _run(split_sink(read_feed(spark, stream_glob(root, "request_feed"), "trip_requests"), sink, ck))
+    parts = [read_target(spark, sink, name).withColumn("target", F.lit(name)) for name in TARGETS]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def stream_cancellations(spark: SparkSession, root: str) -> DataFrame:
     tune(spark)
     sink, ck = _dirs(spark, "stream-cancel")
@@ -250,7 +292,7 @@ def stream_status_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _outcome_feed(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.readStream.schema(StatusMachine.run_schema).parquet(sink)
+    return spark.readStream.schema(STATUS_SCHEMA).parquet(sink)
 
 
 def stream_settled_bus_distance(spark: SparkSession, root: str) -> DataFrame:
@@ -268,7 +310,7 @@ def stream_settled_company_revenue(spark: SparkSession, root: str) -> DataFrame:
     outcomes = _status_outcomes(spark, root)
     sink, ck = _dirs(spark, "stream-revenue")
     t = station(spark, root)
-    net = trip_net_revenue(t)
+    net = written(trip_net_revenue(t), "net-revenue")
     _run(upsert_sink(settled_revenue_stream(t, _outcome_feed(spark, outcomes), net), sink, ck))
     return read_upserts(spark, sink, ["company_id"])
 

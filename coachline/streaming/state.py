@@ -21,66 +21,86 @@ from coachline.operators.fold import IssueMachine, StatusMachine
 ship_with_job(__name__)
 
 
-def _gather(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
+def new_requests(pdfs: Iterator[pd.DataFrame], last_seq: int | None) -> pd.DataFrame:
+    """A trip's requests in ``seq`` order, without repeats of this batch or an earlier one."""
+    pdf = pd.concat(list(pdfs), ignore_index=True).drop_duplicates("seq").sort_values("seq", kind="stable")
+    return pdf if last_seq is None else pdf[pdf["seq"] > last_seq]
 
 
 def cancellations(key, pdfs, state):
-    """State: ``(closed, reason_class)`` once a trip is cancelled or found ended."""
-    pdf = _gather(pdfs)
+    """State: the last ``seq`` and the trip's upper-cased status."""
+    last, *status = state.get if state.exists else (None,)
+    pdf = new_requests(pdfs, last)
+    if not len(pdf):
+        return
     found = bool(pdf["_found"].iloc[0])
-    if state.exists:
-        (status,) = state.get
-    else:
-        status = pdf["_status"].iloc[0]
-        status = None if status is None or (isinstance(status, float)) else str(status).upper()
-    acc, rsn, code = [], [], []
+    status = status[0] if status else pdf["_status"].iloc[0]
+    status = str(status).upper() if isinstance(status, str) else None
+    out = []
     for _ in range(len(pdf)):
         if not found:
-            acc.append(False), rsn.append("TRIP_NOT_FOUND"), code.append(-20001)
+            out.append((False, "TRIP_NOT_FOUND", -20001))
         elif status == "CANCELLED":
-            acc.append(False), rsn.append("ALREADY_CANCELLED"), code.append(-20002)
+            out.append((False, "ALREADY_CANCELLED", -20002))
         elif status == "END":
-            acc.append(False), rsn.append("ALREADY_ENDED"), code.append(-20003)
+            out.append((False, "ALREADY_ENDED", -20003))
         else:
-            acc.append(True), rsn.append(None), code.append(None)
+            out.append((True, None, None))
             status = "CANCELLED"
-    if found:
-        state.update((status,))
+    state.update((int(pdf["seq"].iloc[-1]), status))
+    accepted, reason, code = zip(*out)
     yield pd.DataFrame(
         {
             "seq": pdf["seq"].to_numpy(),
             "trip_id": pdf["trip_id"].to_numpy(),
-            "accepted": acc,
-            "reason": rsn,
+            "accepted": accepted,
+            "reason": reason,
             "code": pd.array(code, dtype="Int32"),
         }
     )
 
 
+def judged(pdf: pd.DataFrame, machine, state: tuple) -> tuple[pd.DataFrame, tuple]:
+    """Rows judged in order from ``state``, and the state they leave."""
+    columns = [pdf[c].astype(object).where(pdf[c].notna(), None) for c in machine.columns]
+    out = []
+    for row in zip(*columns):
+        verdict, state = machine.step(state, row)
+        out.append(verdict)
+    names = [part.split()[0] for part in machine.result.split(", ")]
+    found = pd.DataFrame(out, columns=names).assign(code=lambda x: x["code"].astype("Int32"))
+    found.insert(0, "trip_id", pdf["trip_id"].to_numpy())
+    found.insert(0, "seq", pdf["seq"].to_numpy())
+    return found, state
+
+
+def rejected(pdf: pd.DataFrame, reason: str, code: str, **rest) -> pd.DataFrame:
+    """Outcomes of requests whose rejection is fixed from the start."""
+    return pd.DataFrame(
+        {
+            "seq": pdf["seq"].to_numpy(),
+            "trip_id": pdf["trip_id"].to_numpy(),
+            "accepted": [False] * len(pdf),
+            "reason": pdf[reason].to_numpy(),
+            "code": pd.array(pdf[code].tolist(), dtype="Int32"),
+            **rest,
+        }
+    )
+
+
 def ticket_issues(key, pdfs, state):
-    """State: the trip's current seat count."""
-    pdf = _gather(pdfs)
+    """State: the last ``seq`` and the trip's current seat count, 0 where none is kept."""
+    last, *seats = state.get if state.exists else (None,)
+    pdf = new_requests(pdfs, last)
+    if not len(pdf):
+        return
+    last = int(pdf["seq"].iloc[-1])
     if not bool(pdf["_foldable"].iloc[0]):
-        yield pd.DataFrame(
-            {
-                "seq": pdf["seq"].to_numpy(),
-                "trip_id": pdf["trip_id"].to_numpy(),
-                "accepted": [False] * len(pdf),
-                "reason": pdf["_sreason"].to_numpy(),
-                "code": pd.array(pdf["_scode"].tolist(), dtype="Int32"),
-                "seats_before": pd.array(pdf["_s0"].tolist(), dtype="Int32"),
-            }
-        )
+        state.update((last, 0))
+        yield rejected(pdf, "_sreason", "_scode", seats_before=pd.array(pdf["_s0"].tolist(), dtype="Int32"))
         return
-    if state.exists:
-        (seats,) = state.get
-        pdf = pdf.assign(_st=seats)
-    out = IssueMachine.run(pdf)
-    last = out["seats_before"].iloc[-1]
-    if bool(out["accepted"].iloc[-1]):
-        last = int(last) + int(pdf["quantity"].iloc[-1])
-    state.update((int(last),))
+    out, end = judged(pdf, IssueMachine(), tuple(seats) or (int(pdf["_s0"].iloc[0]),))
+    state.update((last, int(end[0])))
     yield out
 
 
@@ -88,37 +108,20 @@ def status_changes(min_passengers: int):
     machine = StatusMachine(min_passengers)
 
     def judge(key, pdfs, state):
-        """State: the trip's status class and stored text."""
-        pdf = _gather(pdfs)
+        """State: the last ``seq``, the trip's status class and its status text."""
+        last, *status = state.get if state.exists else (None,)
+        pdf = new_requests(pdfs, last)
+        if not len(pdf):
+            return
+        last = int(pdf["seq"].iloc[-1])
         if not bool(pdf["_foldable"].iloc[0]):
-            yield pd.DataFrame(
-                {
-                    "seq": pdf["seq"].to_numpy(),
-                    "trip_id": pdf["trip_id"].to_numpy(),
-                    "accepted": [False] * len(pdf),
-                    "reason": pdf["_freason"].to_numpy(),
-                    "code": pd.array(pdf["_fcode"].tolist(), dtype="Int32"),
-                    "old_status": pdf["_st_text"].to_numpy(),
-                    "settles": [False] * len(pdf),
-                }
+            state.update((last, 0, None))
+            yield rejected(
+                pdf, "_freason", "_fcode", old_status=pdf["_st_text"].to_numpy(), settles=[False] * len(pdf)
             )
             return
-        if state.exists:
-            cat, text = state.get
-            pdf = pdf.assign(_st=cat, _st_text=text)
-        out, cat, text = machine._walk(pdf, int(pdf["_st"].iloc[0]), pdf["_st_text"].iloc[0])
-        state.update((int(cat), text))
-        acc, rsn, code, old, settles = zip(*out)
-        yield pd.DataFrame(
-            {
-                "seq": pdf["seq"].to_numpy(),
-                "trip_id": pdf["trip_id"].to_numpy(),
-                "accepted": list(acc),
-                "reason": list(rsn),
-                "code": pd.array([None if c is None else int(c) for c in code], dtype="Int32"),
-                "old_status": list(old),
-                "settles": list(settles),
-            }
-        )
+        out, end = judged(pdf, machine, tuple(status) or (int(pdf["_st"].iloc[0]), pdf["_st_text"].iloc[0]))
+        state.update((last, int(end[0]), end[1]))
+        yield out
 
     return judge

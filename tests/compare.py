@@ -14,7 +14,7 @@ from coachline.sources.schemas import ALL_SCHEMAS
 
 def duck(root: str):
     con = duckdb.connect()
-    for name in ALL_SCHEMAS:
+    for name in [*ALL_SCHEMAS, "request_feed"]:
         path = Path(root) / f"{name}.parquet"
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -92,18 +92,21 @@ def _model_status(t, need: int = 15) -> dict:
     return out
 
 
-@pytest.mark.parametrize("folder, max_group_rows", [("sf0.001", 200_000), ("sf0.001", 40), ("odd", 200_000)])
-def test_ticket_fold_matches_model(spark, data_dir, folder, max_group_rows):
+SIZES = [("sf0.001", None), ("sf0.001", 1), ("sf0.001", 60), ("odd", None), ("sf0.1", None)]
+
+
+@pytest.mark.parametrize("folder, slices", SIZES)
+def test_ticket_fold_matches_model(spark, data_dir, folder, slices):
     t = station(spark, str(data_dir / folder))
-    got = lifecycle.judge_ticket_requests(t, t["trip_requests"], max_group_rows=max_group_rows)
+    got = lifecycle.judge_ticket_requests(t, t["trip_requests"], slices=slices)
     got = {r.seq: (r.accepted, r.reason, r.code, r.seats_before) for r in got.collect()}
     assert got == _model_issue(t)
 
 
-@pytest.mark.parametrize("folder, max_group_rows", [("sf0.001", 200_000), ("sf0.001", 40), ("odd", 200_000)])
-def test_status_fold_matches_model(spark, data_dir, folder, max_group_rows):
+@pytest.mark.parametrize("folder, slices", SIZES)
+def test_status_fold_matches_model(spark, data_dir, folder, slices):
     t = station(spark, str(data_dir / folder))
-    got = lifecycle.judge_status_changes(t, t["trip_requests"], max_group_rows=max_group_rows)
+    got = lifecycle.judge_status_changes(t, t["trip_requests"], slices=slices)
     got = {r.seq: (r.accepted, r.reason, r.code, r.old_status, r.settles) for r in got.collect()}
     assert got == _model_status(t)
 

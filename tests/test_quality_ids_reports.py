@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coachline.functions import text as T
-from coachline.operators import analytics, ids, quality, reports
+from coachline.operators import analytics, ids, kpis, quality, reports
 from coachline.sources import station
 from coachline.sources.schemas import ALL_SCHEMAS
 
@@ -104,6 +104,16 @@ def test_ids_ignore_partitioning(spark, parts):
     assert sorted((r.seq, r.rid) for r in got) == [(i, 500 + i) for i in range(1000)]
 
 
+def test_ids_of_many_rows_with_other_columns(spark):
+    """All columns are read: a count alone would let Spark skip those that make the difference."""
+    df = spark.range(0, 400_000).select(
+        (F.col("id") * 7919 % 400_000).alias("seq"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text")
+    )
+    got = ids.assign_ids(df, ["seq"], 500, "rid", partitions=13).toPandas()
+    assert (got["rid"] == got["seq"] + 500).all()
+    assert len(got) == got["rid"].nunique() == 400_000
+
+
 @pytest.mark.parametrize(
     "value, mask, expected",
     [
@@ -131,6 +141,33 @@ def test_report_layout(spark, sf0001):
     assert sum(1 for x in lines if x.startswith("Company: ")) == companies
 
 
+def test_fares_report_layout(spark, sf0001):
+    t = station(spark, sf0001)
+    lines = [r.line for r in reports.route_fares_report(t).collect()]
+    routes = reports.active_routes(t).count()
+    assert any(x.strip().endswith(f": {routes}") for x in lines[-4:])
+    months = reports.route_monthly_fares(t).join(
+        reports.active_routes(t).select("start_terminal", "end_terminal"), ["start_terminal", "end_terminal"]
+    )
+    assert len(lines) > months.count()
+
+
+def test_forecast_beats_the_overall_mean(spark, sf001):
+    """Hide the outcome of some ended trips and predict it from the others."""
+    t = dict(station(spark, sf001))
+    hidden = (F.upper("trip_status") == "END") & (F.col("trip_id") % 5 == 0)
+    known = t["trips"]
+    t["trips"] = known.withColumn("trip_status", F.when(hidden, "Scheduled").otherwise(F.col("trip_status")))
+    rows = analytics.forecast_trip_passengers(t).join(known.filter(hidden).select("trip_id"), "trip_id")
+    rows = rows.join(kpis.trip_passenger_counts(t), "trip_id").toPandas()
+    mean = kpis.trip_passenger_counts(t).join(t["trips"].filter("upper(trip_status) = 'END'"), "trip_id").agg(
+        F.avg("passenger_count")
+    ).first()[0]
+    error = (rows["predicted_passengers"] - rows["passenger_count"]).abs().mean()
+    assert len(rows) > 20
+    assert error <= 1.1 * (rows["passenger_count"] - mean).abs().mean()
+
+
 def test_reachability_matches_floyd_warshall(spark, sf0001):
     trips = station(spark, sf0001)["trips"]
     edges = {(r.a, r.b): r.length for r in analytics.terminal_edges(trips).collect()}

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from coachline.operators import audit, lifecycle, reports
+from coachline.operators import audit, kpis, lifecycle, reports
 from coachline.sources import station
 from coachline.streaming import jobs
 
@@ -43,10 +43,10 @@ def _run_in_two_steps(spark, feed, build):
     work = tempfile.mkdtemp(prefix="coachline-stream-")
     src, sink, ck = f"{work}/src", f"{work}/sink", f"{work}/ck"
     _stage(spark, folder, 2, src)
-    reqs = jobs.read_feed(spark, f"{src}/*", "trip_requests")
+    reqs = jobs.read_feed(spark, f"{src}/*", "trip_requests", files_per_batch=1)
     jobs._run(jobs.append_sink(build(t, reqs), sink, ck))
     _stage(spark, folder, PARTS, src)
-    reqs = jobs.read_feed(spark, f"{src}/*", "trip_requests")
+    reqs = jobs.read_feed(spark, f"{src}/*", "trip_requests", files_per_batch=1)
     jobs._run(jobs.append_sink(build(t, reqs), sink, ck))
     return spark.read.parquet(sink)
 
@@ -89,7 +89,7 @@ def test_stream_trip_audit_matches_batch_rows(spark, sf0001):
 def test_stream_route_fares_equal_batch(spark, sf0001):
     got = jobs.stream_route_monthly_fares(spark, sf0001)
     want = reports.route_monthly_fares(station(spark, sf0001))
-    _same(got, want, ["start_terminal", "end_terminal", "year", "month", "ticket_count"])
+    _same(got, want, ["start_terminal", "end_terminal", "year", "month", "ticket_count", "average_fare"])
 
 
 def test_stream_settlement_matches_batch(spark, sf0001):
@@ -103,3 +103,44 @@ def test_stream_settlement_matches_batch(spark, sf0001):
         .agg(F.count(F.lit(1)).alias("settled_trips"), F.sum("distance").cast("decimal(38,2)").alias("settled_distance"))
     )
     _same(got, want, ["bus_id", "settled_trips", "settled_distance"])
+
+
+def test_stream_company_revenue_matches_batch(spark, sf0001):
+    t = station(spark, sf0001)
+    got = jobs.stream_settled_company_revenue(spark, sf0001)
+    settled = lifecycle.judge_status_changes(t, t["trip_requests"]).filter("settles").select("trip_id")
+    want = (
+        settled.join(t["trips"].select("trip_id", "bus_id"), "trip_id").join(t["buses"].select("bus_id", "company_id"), "bus_id")
+        .join(kpis.trip_net_revenue(t), "trip_id", "left")
+        .groupBy("company_id")
+        .agg(F.count("*").alias("settled_trips"), F.sum(F.coalesce("net_revenue", F.lit(0))).cast("decimal(38,2)").alias("settled_revenue"))
+    )
+    _same(got, want, ["company_id", "settled_trips", "settled_revenue"])
+
+
+def test_stream_passenger_counts_equal_batch(spark, sf0001):
+    got = jobs.stream_trip_passenger_counts(spark, sf0001)
+    want = kpis.trip_passenger_counts(station(spark, sf0001)).filter("passenger_count > 0")
+    _same(got, want, ["trip_id", "passenger_count"])
+
+
+def test_ingest_splits_requests_once_across_a_restart(spark, data_dir):
+    feed = spark.read.parquet(str(data_dir / "sf0.001" / "request_feed.parquet"))
+    work = tempfile.mkdtemp(prefix="coachline-ingest-")
+    half = feed.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    parts = [feed.filter(F.col("seq") <= half), feed.filter(F.col("seq") > half).unionByName(feed.filter(F.col("seq") <= half).limit(20))]
+    for k, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{work}/src/p{k}")
+        source = jobs.read_feed(spark, f"{work}/src/*", "trip_requests", files_per_batch=1)
+        jobs._run(jobs.split_sink(source, f"{work}/sink", f"{work}/ck"))
+    for target in jobs.TARGETS:
+        known = F.col("kind").isin("cancel", "issue", "status")
+        mine = F.coalesce(~known, F.lit(True)) if target == "quarantine" else F.col("kind") == target
+        got = jobs.read_target(spark, f"{work}/sink", target)
+        _same(got.fillna("-"), feed.filter(mine).distinct().fillna("-"), ["seq", "requested_at", "kind", "new_status", "user_id"])
+
+
+def test_static_inputs_are_computed_once(spark, feed):
+    t, folder = feed
+    plan = jobs.status_change_stream(t, jobs.read_feed(spark, f"{folder}/*", "trip_requests"))._jdf.queryExecution().analyzed().toString()
+    assert "booking_id" not in plan
