@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.functions.workers import ship_with_job
-from coachline.llm.tables import read, written
-from coachline.session import fresh_dir
+from coachline.llm.tables import read
+from coachline.session import fresh_dir, written
 
 ship_with_job(__name__)
 

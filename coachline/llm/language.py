@@ -123,7 +123,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def in_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """Documents whose language the model can tell with a score of at least ``least``."""
+def in_known_language(docs: DataFrame, model: LanguageModel, least: float = 1 / 3) -> DataFrame:
+    """Documents with letters, in a language that the model gives a score of at least ``least``.
+
+    A word or two can fit several languages; the default keeps them.
+    """
     found = model.column("text")
     return docs.filter((found["lang_pred"] != UNKNOWN) & (found["score"] >= least))

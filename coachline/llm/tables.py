@@ -1,18 +1,10 @@
-"""Written intermediate tables: they cut lineage, so a lost executor costs no more than its last step."""
+"""Reading the text tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coachline.session import fresh_dir
-
-
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` stored as Parquet in the shared folder and read back with the same columns."""
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table ``name``, one Parquet dataset under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
