@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pandas as pd
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coachline.operators import lifecycle
+from coachline.plans import queries
 from coachline.sources import station
 from coachline.sources.schemas import ALL_SCHEMAS
 
@@ -230,3 +232,14 @@ def test_fold_plan_has_no_per_row_udf(spark, sf0001):
     assert "BatchEvalPython" not in plan
     assert "CartesianProduct" not in plan
     assert F is not None
+
+
+def test_outcome_summary_counts_every_request(spark, data_dir):
+    """Totals against the sequential models, each kind judged on its own."""
+    root = str(data_dir / "sf0.001")
+    t = station(spark, root)
+    want = Counter(("issue", v[1] or "ACCEPTED") for v in _model_issue(t).values())
+    want += Counter(("status", v[1] or "ACCEPTED") for v in _model_status(t).values())
+    want += Counter(("cancel", r.reason or "ACCEPTED") for r in lifecycle.judge_cancellations(t, t["trip_requests"]).collect())
+    got = {(r.kind, r.outcome): r.request_count for r in queries.request_outcome_summary(spark, root).collect()}
+    assert got == want
