@@ -2,15 +2,17 @@
 
 Every rule is a condition under which a text is rejected.  Before a run, each
 rule's cost and share of rejected rows are measured on a sample, and the rules
-are ordered by rejections per unit of cost.  They become one ``CASE``, so a
-row that a cheap rule rejects never pays for the dear ones.  The order changes
-the time a run takes, not its result.
+are ordered by rejections per unit of cost.  They become one ``CASE`` in which
+each count stands where its rule needs it, so a row that a cheap rule rejects
+never pays for the dear ones.  The order changes the time a run takes, not its
+result.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,11 @@ from coachline.llm.tables import read
 from coachline.session import written
 
 SPACE = r"[ \t-\r]+"
-LONGS = "array<long>"
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def words(text: Column) -> Column:
@@ -34,8 +40,7 @@ def symbols(text: Column) -> Column:
 def repeated_lines(text: Column) -> Column:
     """Lines that hold a word and equal an earlier line."""
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
-    keys = F.transform(F.array(F.transform(lines, lambda x: F.xxhash64(x))), lambda k: F.size(k) - F.size(F.array_distinct(k)))
-    return F.element_at(keys, 1)
+    return once(F.transform(lines, lambda x: F.xxhash64(x)), lambda k: F.size(k) - F.size(F.array_distinct(k)))
 
 
 def repeated_words(words_: Column) -> Column:
@@ -63,85 +68,86 @@ def repeated_words(words_: Column) -> Column:
         )
         return F.size(F.array_distinct(F.flatten(F.filter(near, lambda x: x.isNotNull()))))
 
-    def once(value: Column, use) -> Column:
-        """``use(value)`` with ``value`` computed a single time."""
-        return F.element_at(F.transform(F.array(value), use), 1)
-
     return F.when(F.size(words_) < 4, 0).otherwise(once(hashes, lambda h: once(runs(h), covered)))
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """The documents with their counts; ``_words`` holds the words."""
-    return (
-        docs.withColumn("_words", words(F.col("text")))
-        .withColumn("_n_words", F.size("_words").cast("long"))
-        .withColumn("_word_chars", F.length(F.array_join("_words", "")).cast("long"))
-        .withColumn("_n_symbols", symbols(F.col("text")).cast("long"))
-        .withColumn("_n_dup_lines", repeated_lines(F.col("text")).cast("long"))
-        .withColumn("_n_repeat_words", repeated_words(F.col("_words")).cast("long"))
+def counts(text: Column, words_: Column) -> SimpleNamespace:
+    """What the rules look at, each an expression over the text and its words."""
+    return SimpleNamespace(
+        text=text,
+        n_words=F.size(words_).cast("long"),
+        word_chars=F.length(F.array_join(words_, "")).cast("long"),
+        n_symbols=symbols(text).cast("long"),
+        n_dup_lines=repeated_lines(text).cast("long"),
+        n_repeat_words=repeated_words(words_).cast("long"),
     )
 
 
-#: SQL conditions under which a text is no prose at all, whatever else the rules say.
-BASE = {
-    "too few words": "_n_words < 50",
-    "mostly repeated": "100 * _n_repeat_words > 50 * _n_words",
+Rule = Callable[[SimpleNamespace], Column]
+
+#: Conditions under which a text is no prose at all, whatever else the rules say.
+BASE: dict[str, Rule] = {
+    "too few words": lambda c: c.n_words < 50,
+    "mostly repeated": lambda c: 100 * c.n_repeat_words > 50 * c.n_words,
 }
-RULES = {
-    "symbols in every third word": "3 * _n_symbols > _n_words",
-    "repeated lines": "2 * _n_dup_lines > size(split(text, '\n'))",
-    "words of one or two letters": "_word_chars < 2 * _n_words",
-    "words without end": "_word_chars > 20 * _n_words",
-    "capitals only": "regexp_count(text, '\\\\p{Lu}') > regexp_count(text, '\\\\p{Ll}')",
-    "few letters": "2 * regexp_count(text, '\\\\p{L}') < _word_chars",
+RULES: dict[str, Rule] = {
+    "symbols in every third word": lambda c: 3 * c.n_symbols > c.n_words,
+    "repeated lines": lambda c: 2 * c.n_dup_lines > F.size(F.split(c.text, "\n")),
+    "words of one or two letters": lambda c: c.word_chars < 2 * c.n_words,
+    "words without end": lambda c: c.word_chars > 20 * c.n_words,
+    "capitals only": lambda c: F.regexp_count(c.text, F.lit(r"\p{Lu}")) > F.regexp_count(c.text, F.lit(r"\p{Ll}")),
+    "few letters": lambda c: 2 * F.regexp_count(c.text, F.lit(r"\p{L}")) < c.word_chars,
 }
 
 
-def cascade(docs: DataFrame, rules: Mapping[str, str], sample_rows: int = 500) -> list[str]:
+def cascade(docs: DataFrame, rules: Mapping[str, Rule], sample_rows: int = 500) -> list[str]:
     """The rules' names by rejections per second on about ``sample_rows`` rows of ``docs``."""
     share = min(1.0, sample_rows / max(1, docs.count()))
-    sample = written(measured(docs.select("text").sample(share, seed=1)), "quality-sample")
+    sample = docs.select("text").sample(share, seed=1).withColumn("words", words(F.col("text")))
+    sample = written(sample, "quality-sample")
+    known = counts(F.col("text"), F.col("words"))
 
     def seconds(condition: Column) -> float:
         start = time.perf_counter()
         sample.select(condition.alias("x")).write.format("noop").mode("overwrite").save()
         return time.perf_counter() - start
 
-    seconds(F.lit(True))
-    least = seconds(F.lit(True))
-    rejected = sample.select([F.avg(F.coalesce(c, F.lit(False)).cast("double")) for c in map(F.expr, rules.values())]).first()
+    read_only = F.isnotnull("text") & F.isnotnull("words")
+    seconds(read_only)
+    least = seconds(read_only)
+    conditions = {name: F.coalesce(rule(known), F.lit(False)) for name, rule in rules.items()}
+    rejected = sample.select([F.avg(c.cast("double")) for c in conditions.values()]).first()
     worth = {
-        name: (share or 0.0) / max(seconds(F.expr(condition)) - least, 1e-3)
-        for (name, condition), share in zip(rules.items(), rejected)
+        name: (share or 0.0) / max(seconds(condition) - least, 1e-3)
+        for (name, condition), share in zip(conditions.items(), rejected)
     }
     return sorted(rules, key=lambda name: -worth[name])
 
 
-def verdict(rules: Mapping[str, str], order: list[str]) -> Column:
+def verdict(rules: Mapping[str, Rule], order: list[str], known: SimpleNamespace) -> Column:
     """True when no rule rejects a row; the first that does ends its evaluation."""
-    out = F.when(F.expr(rules[order[0]]), False)
+    out = F.when(rules[order[0]](known), False)
     for name in order[1:]:
-        out = out.when(F.expr(rules[name]), False)
+        out = out.when(rules[name](known), False)
     return out.otherwise(True)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts of each document's whole text and whether the quality rules keep it."""
     docs = read(spark, root, "documents").select("doc_id", "text")
-    failed = ~verdict(BASE, list(BASE))
-    return measured(docs).select(
-        "doc_id",
-        F.col("_n_words").alias("n_words"),
-        F.col("_word_chars").alias("word_chars"),
-        F.col("_n_symbols").alias("n_symbols"),
-        F.col("_n_dup_lines").alias("n_dup_lines"),
-        F.col("_n_repeat_words").alias("n_repeat_words"),
-        failed.alias("base_failed"),
-        F.when(failed, False).otherwise(verdict(RULES, cascade(docs, RULES))).alias("kept"),
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    known = counts(F.col("text"), F.col("words"))
+    counted = docs.withColumn("words", words(F.col("text"))).select("doc_id", "text", *[getattr(known, n).alias(n) for n in names])
+    done = SimpleNamespace(text=F.col("text"), **{n: F.col(n) for n in names})
+    sound = verdict(BASE, list(BASE), done)
+    return counted.select(
+        "doc_id", *names, (~sound).alias("base_failed"), (sound & verdict(RULES, cascade(docs, RULES), done)).alias("kept")
     )
 
 
 def of_quality(docs: DataFrame) -> DataFrame:
     """The documents that every rule keeps, with all their columns; null and empty texts go."""
     rules = BASE | RULES
-    return measured(docs).filter(verdict(rules, cascade(docs, rules))).select(*docs.columns)
+    order = cascade(docs, rules)
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return docs.filter(once(words(text), lambda w: verdict(rules, order, counts(text, w))))

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from coachline.llm import quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -47,9 +49,9 @@ def test_rules_keep_prose_and_columns(spark):
 
 
 def test_order_does_not_change_the_verdict(spark):
-    docs = quality.measured(spark.createDataFrame([(t,) for t in made_up_texts()], "text string"))
-    names = list(quality.RULES)
-    one, two = (docs.select(quality.verdict(quality.RULES, x).alias("v")).collect() for x in (names, names[::-1]))
+    docs = spark.createDataFrame([(t,) for t in made_up_texts()], "text string")
+    known, names = quality.counts(F.col("text"), quality.words(F.col("text"))), list(quality.RULES)
+    one, two = (docs.select(quality.verdict(quality.RULES, x, known).alias("v")).collect() for x in (names, names[::-1]))
     assert one == two
 
 
