@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import ArrowUDFType, arrow_udf
 
@@ -91,13 +91,12 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     shares = WordShares(docs)
-    pairs = docs.mapInArrow(shares.pairs, "pair long, doc_id long, n long").repartition("pair")
-    counts = pairs.groupBy("pair").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    pairs = docs.mapInArrow(shares.pairs, "pair long, doc_id long, n long")
+    # A window joins each pair's count to its rows where they lie, so the pairs are shuffled once.
+    counted = pairs.withColumn("others", F.sum("n").over(Window.partitionBy("pair")) - F.col("n")).filter("others > 0")
     before = F.col("pair").bitwiseAND(65535) / STEPS - SHIFT
-    known = (
-        pairs.join(counts.select("pair", "total").hint("shuffle_hash"), "pair")
-        .groupBy("doc_id")
-        .agg(F.sum("n").alias("n_known"), F.sum(F.col("n") * (F.log(F.col("total") - F.col("n")) - before)).alias("more"))
+    known = counted.groupBy("doc_id").agg(
+        F.sum("n").alias("n_known"), F.sum(F.col("n") * (F.log("others") - before)).alias("more")
     )
     alone = arrow_udf(shares.alone, "n_words long, score double", ArrowUDFType.SCALAR_ITER)
     return (
