@@ -24,7 +24,7 @@ from pyspark.sql.functions import ArrowUDFType, arrow_udf
 
 from coachline.functions.workers import ship_with_job
 from coachline.llm.tables import read
-from coachline.llm.words import SPACES, WordHasher, runs_of
+from coachline.llm.words import SPACES, WordHasher, portions, runs_of
 
 ship_with_job(__name__)
 
@@ -41,7 +41,8 @@ def slots(words: np.ndarray) -> np.ndarray:
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher, counts = WordHasher(SPACES), np.zeros(1 << SLOT_BITS, dtype=np.int64)
     for batch in batches:
-        counts += np.bincount(slots(hasher(batch.column(0))[0]), minlength=len(counts))
+        for part in portions(batch.column(0)):
+            counts += np.bincount(slots(hasher(part)[0]), minlength=len(counts))
     used = np.flatnonzero(counts)
     yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
 
@@ -60,7 +61,7 @@ class WordShares:
     def alone(self, columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Number of words of each text, and its score if no pair occurs elsewhere."""
         hasher = WordHasher(SPACES)
-        for column in columns:
+        for column in (part for whole in columns for part in portions(whole)):
             words, at = hasher(column)
             sums = np.concatenate([[0.0], np.cumsum(self.logs[slots(words)], dtype=np.float64)])
             size = np.diff(at)
@@ -71,16 +72,21 @@ class WordShares:
         """Distinct pairs of neighbouring words of each document, and how often it has them."""
         hasher = WordHasher(SPACES)
         for batch in batches:
-            words, at = hasher(batch.column(1))
-            logs = self.logs[slots(words)]
-            less = logs[:-1] + logs[1:] - self.total + BACKOFF
-            step = np.clip(np.rint((less + SHIFT) * STEPS), 0, 65535).astype(np.uint64)
-            keys = (runs_of(words, 2) & ~np.uint64(65535) | step).astype(np.int64)
-            found = [np.unique(keys[a : max(a, b - 1)], return_counts=True) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(k) for k, _ in found])
-            if len(ids):
-                pairs, n = (np.concatenate(x) for x in zip(*found))
-                yield pa.record_batch([pa.array(pairs), pa.array(ids), pa.array(n)], names=["pair", "doc_id", "n"])
+            ids, done = batch.column(0).to_numpy(zero_copy_only=False), 0
+            for part in portions(batch.column(1)):
+                found = self.pairs_of(*hasher(part))
+                own = np.repeat(ids[done : done + len(part)], [len(k) for k, _ in found])
+                done += len(part)
+                if len(own):
+                    pairs, n = (np.concatenate(x) for x in zip(*found))
+                    yield pa.record_batch([pa.array(pairs), pa.array(own), pa.array(n)], names=["pair", "doc_id", "n"])
+
+    def pairs_of(self, words: np.ndarray, at: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        logs = self.logs[slots(words)]
+        less = logs[:-1] + logs[1:] - self.total + BACKOFF
+        step = np.clip(np.rint((less + SHIFT) * STEPS), 0, 65535).astype(np.uint64)
+        keys = (runs_of(words, 2) & ~np.uint64(65535) | step).astype(np.int64)
+        return [np.unique(keys[a : max(a, b - 1)], return_counts=True) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
 
 
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -43,7 +43,7 @@ from coachline.functions.workers import ship_with_job
 from coachline.llm.components import components
 from coachline.llm.tables import read
 from coachline.session import written
-from coachline.llm.words import SPACES, WordHasher, mix, runs_of
+from coachline.llm.words import SPACES, WordHasher, mix, portions, runs_of
 
 ship_with_job(__name__)
 
@@ -62,13 +62,14 @@ BLOCK_ROWS = 1000
 
 def run_sets(column: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
     """The sorted distinct run hashes of each text; a text under five words is one run."""
-    words, at = hasher(column)
-    runs = runs_of(words, RUN)
-    for low, high in zip(at[:-1].tolist(), at[1:].tolist()):
-        if high - low >= RUN:
-            yield np.unique(runs[low : high - RUN + 1])
-        else:
-            yield runs_of(words[low:high], high - low) if high > low else runs[:0]
+    for part in portions(column):
+        words, at = hasher(part)
+        runs = runs_of(words, RUN)
+        for low, high in zip(at[:-1].tolist(), at[1:].tolist()):
+            if high - low >= RUN:
+                yield np.unique(runs[low : high - RUN + 1])
+            else:
+                yield runs_of(words[low:high], high - low) if high > low else runs[:0]
 
 
 def set_id(runs: np.ndarray) -> int:

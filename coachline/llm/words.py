@@ -8,6 +8,8 @@ buffer give every word's value at once, with no Python step per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -62,6 +64,16 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
+def portions(column: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
+    """The column in slices of about ``size`` bytes of text, so that arrays over its words stay small."""
+    _, at = text_buffer(column)
+    low = 0
+    while low < len(column):
+        high = max(low + 1, int(np.searchsorted(at, at[low] + size, "right")) - 1)
+        yield column.slice(low, high - low)
+        low = high
+
+
 class WordHasher:
     """Word hashes of text columns, in windows of 64 KB, so memory stays flat."""
 
