@@ -46,16 +46,19 @@ def repeated_lines(text: Column) -> Column:
 def repeated_words(words_: Column) -> Column:
     """Words inside runs of three words that the text holds twice or more.
 
-    The hashed runs are sorted together with their places; equal neighbours
-    give the places, and each place covers three words.
+    Where hashed runs repeat, they are sorted together with their places; equal
+    neighbours give the places, and each place covers three words.
     """
     hashes = F.transform(words_, lambda w: F.xxhash64(w))
 
     def runs(h: Column) -> Column:
         two = F.zip_with(h, F.slice(h, F.lit(2), F.size(h)), lambda a, b: F.struct(a, b))
         three = F.zip_with(two, F.slice(h, F.lit(3), F.size(h)), lambda a, b: F.xxhash64(a, b))
-        placed = F.transform(F.slice(three, F.lit(1), F.size(h) - 2), lambda r, k: F.struct(r.alias("run"), k.alias("at")))
-        return F.array_sort(placed)
+        return F.slice(three, F.lit(1), F.size(h) - 2)
+
+    def repeated(r: Column) -> Column:
+        placed = F.array_sort(F.transform(r, lambda run, k: F.struct(run.alias("run"), k.alias("at"))))
+        return F.when(F.size(F.array_distinct(r)) == F.size(r), 0).otherwise(once(placed, covered))
 
     def covered(s: Column) -> Column:
         near = F.zip_with(
@@ -68,7 +71,7 @@ def repeated_words(words_: Column) -> Column:
         )
         return F.size(F.array_distinct(F.flatten(F.filter(near, lambda x: x.isNotNull()))))
 
-    return F.when(F.size(words_) < 4, 0).otherwise(once(hashes, lambda h: once(runs(h), covered)))
+    return F.when(F.size(words_) < 4, 0).otherwise(once(hashes, lambda h: once(runs(h), repeated)))
 
 
 def counts(text: Column, words_: Column) -> SimpleNamespace:
