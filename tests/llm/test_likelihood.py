@@ -37,5 +37,12 @@ def test_scores(spark):
         assert got[k][2] == (score if score is None else pytest.approx(score, abs=2e-3))
 
 
+def test_every_word_has_its_own_count(spark):
+    docs = [(k, " ".join(f"w{n}" for n in range(k * 10_000, (k + 1) * 10_000))) for k in range(40)]
+    once = math.log(1 / 400_000) + 9_999 / 10_000 * math.log(0.4)
+    got = likelihood.score_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.score for r in got} == {k: pytest.approx(once, abs=1e-6) for k in range(40)}
+
+
 def test_no_documents(spark):
     assert likelihood.score_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
