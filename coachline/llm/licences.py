@@ -1,7 +1,9 @@
 """Licences named in a text, recognised sentence by sentence.
 
-A text is cut into sentences; case, punctuation and the numbers in them are
-folded away, and known licence sentences are replaced by identifiers.  A
+Known licence sentences are found whatever their case, punctuation, numbers
+and line breaks, also behind comment marks, and replaced by identifiers.  A
+sentence starts and ends at punctuation or at a line's edge, and never goes on
+past a blank line.  A
 document is then a short sequence of identifiers, against which the licence
 rules are tried in order: longer notices come before the single sentences that
 they contain.  All of it is column functions on the document's own row.
@@ -95,14 +97,21 @@ RULES = [
     ("all rights reserved", ["reserved"]),
 ]
 
-SENTENCE_END = r"(?<=[.;:!?])\s+|[\r\n]+"
 NUMBER = r"\d+(?:\.\d+)*"
 NOT_A_WORD = r"[^\p{L}\p{N}#]+"
+#: Anything but words on one line, such as spaces, quotes and comment marks.
+BETWEEN = r"[^\p{L}\p{N}\r\n]*"
+STARTS = rf"(?:^|[\r\n]|[.;:!?]\s){BETWEEN}+"
+ENDS = rf"(?={BETWEEN}?(?:[.;:!?]\s|[\r\n]|\z))"
+#: What parts two words of a sentence: one line break at most, and no punctuation that ends it.
+GAP = rf"(?![\p{{L}}\p{{N}}]){BETWEEN}+(?:(?:\r\n|\r|\n){BETWEEN}+)?+"
+WITHIN = rf"(?!{BETWEEN}?[.;:!?]\s){GAP}"
 
 
 def folded(sentence: Column) -> Column:
     """A sentence's words in lower case, with # for numbers and single spaces."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(sentence), NUMBER, "#"), NOT_A_WORD, " "))
+    plain = F.translate(F.lower(sentence), "#", " ")
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, NUMBER, "#"), NOT_A_WORD, " "))
 
 
 def known_sentences() -> dict[str, str]:
@@ -111,13 +120,24 @@ def known_sentences() -> dict[str, str]:
     return {fold(text): name for name, texts in SENTENCES.items() for text in texts}
 
 
+def sentence_pattern() -> str:
+    """Any known sentence in a text as it stands, as the first group."""
+
+    def pattern(wording: str) -> str:
+        parts = re.findall(r"([^\W_]+|#)([^\w#]*)", wording)
+        gaps = [GAP if re.search(r"[.;:!?]\s", gap) else WITHIN for _, gap in parts[:-1]]
+        words = [NUMBER if word == "#" else word for word, _ in parts]
+        return "".join(chain.from_iterable(zip(words, [*gaps, ""])))
+
+    wordings = sorted(chain.from_iterable(SENTENCES.values()), key=len, reverse=True)
+    return rf"(?i){STARTS}((?:{'|'.join(map(pattern, wordings))})){ENDS}"
+
+
 def licence_sentences(text: Column) -> Column:
     """The known sentences of a text in order: identifier and first number of each."""
     known = F.create_map(*[F.lit(x) for x in chain.from_iterable(known_sentences().items())])
-    likely = "licen|copyright|rights|permi|redistrib|software|public domain|neither the name"
-    sentences = F.filter(F.split(text, SENTENCE_END), lambda s: F.lower(s).rlike(likely))
     found = F.transform(
-        sentences,
+        F.regexp_extract_all(text, F.lit(sentence_pattern()), F.lit(1)),
         lambda s: F.struct(F.try_element_at(known, folded(s)).alias("id"), F.regexp_extract(s, NUMBER, 0).alias("version")),
     )
     return F.filter(found, lambda s: s["id"].isNotNull())

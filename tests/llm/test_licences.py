@@ -1,5 +1,7 @@
 """Licences in made-up texts around real notices."""
 
+import textwrap
+
 from coachline.llm import licences
 
 
@@ -7,7 +9,19 @@ def notice(*names):
     return "\n".join(licences.SENTENCES[n][0].replace("#", "2.0") + "." for n in names)
 
 
+def wrapped(mark, *names):
+    """A notice as files hold it: lines of 70 characters behind a comment mark, blank ones between sentences."""
+    lines = [textwrap.wrap(licences.SENTENCES[n][0].replace("#", "3") + ".", 70) + [""] for n in names]
+    return "\n".join(mark + line for sentence in lines for line in sentence)
+
+
 CASES = [
+    (wrapped("", "mit-grant", "mit-notice"), ["MIT"]),
+    (wrapped(" * ", "bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), ["BSD-3-Clause"]),
+    (wrapped("# ", "isc-grant"), ["ISC"]),
+    (wrapped("// ", "gpl-grant").replace("\n", "\r\n"), ["GPL-3"]),
+    ("A heading\nReleased under the\nMIT License\nand more", ["MIT"]),
+    ("School: MIT. License: none. All rights\n\nreserved", []),
     (None, []),
     ("", []),
     ("A licence is needed. No rights!", []),
