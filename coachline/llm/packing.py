@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ ship_with_job(__name__)
 SIZE = 2048
 GROUP = 20_000
 END = 0
+#: Marks the end of a text where it stands in one; its id follows the ranks.
+MARKER = "<|endoftext|>"
 #: Where byte-level BPE splits a text before merging.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -45,7 +48,8 @@ def vocabulary(path: str | None = None) -> dict[bytes, int]:
 def encoder(ranks: dict[bytes, int]):
     import tiktoken
 
-    return tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    marker = {MARKER: max(ranks.values()) + 1}
+    return partial(tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=marker).encode, allowed_special="all")
 
 
 def tokenize(docs: DataFrame, size: int = SIZE, ranks: dict[bytes, int] | None = None) -> DataFrame:
