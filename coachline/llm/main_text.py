@@ -163,12 +163,13 @@ class Page(HTMLParser):
         least = min(x.density for x in path)
         whole = [x for x in path if x.tag in ARTICLE]
         chosen = whole[-1] if whole else next((x for x in path if x.tag not in WITHIN_BLOCKS), self.body)
+        above = set(map(id, path[path.index(chosen) + 1 :]))
         kept, waiting = [], [self.body]
         while waiting:
             own = waiting.pop()
-            if own is chosen or own.tag in ARTICLE and own.density >= least:
+            if own is chosen or id(own) not in above and own.tag not in INLINE and own.chars and own.density >= least:
                 kept.append(own)
-            elif own.tag not in WITHIN_BLOCKS:
+            else:
                 waiting += own.children
         kept.sort(key=lambda own: own.first)
         return " ".join(" ".join("".join(self.pieces[own.first : own.last]).split()) for own in kept).strip()

@@ -19,6 +19,7 @@ CASES = [
     (f"<div id=menu><a>m</a></div><div><div><p>{PROSE}<p>{PROSE}</div></div><div class='user-comments'>{PROSE}</div>", f"{PROSE}{PROSE}".strip()),
     (f"<div><p>{PROSE * 30}</p><p>short</p><script>if (a</p>b)</script></div><form>q</form>", f"{PROSE * 30}short"),
     ("<article>" + "<div>" * 3000 + "deep" + "</article>", "deep"),
+    (f"<div>{f'<p>{PROSE}</p>' * 10}</div><div>{f'<p>{PROSE}</p>' * 10}</div>", (PROSE * 20).strip()),
     ("<article>a<!-- no --><p hidden>b</p>&copy;&nbsp;c</article", "a © c"),
 ]
 
