@@ -8,7 +8,8 @@ path from the body down to it is the threshold above which other elements
 count as main text too.
 
 Menus, forms, notices and the like, known by element or class name, are left
-out before scoring, so that a short article is not lost beside them.
+out before scoring, so that a short article is not lost beside them.  One that
+wraps the article itself, or nearly all text of a page, stays.
 """
 
 from __future__ import annotations
@@ -51,25 +52,38 @@ ENDED_BY = {
 }
 ARTICLE = {"article", "main"}
 WITHIN_BLOCKS = INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote", "td", "tr", "tbody"}
+#: Elements that may wrap a whole page or article all the same.
+WRAPPERS = {"aside", "dialog", "footer", "form", "menu", "nav"}
+#: A class of these with a dropped name tells of the page's layout, not of the element.
+LAYOUT = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]+")
 NAME = re.compile(r"[A-Za-z]+")
 UNFINISHED_TAG = re.compile(r"</?[A-Za-z][^<>]*\Z")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "linked", "first", "last", "chars", "tags", "link_chars", "link_tags", "children", "density", "total")
+    __slots__ = ("tag", "parent", "dropped", "linked", "first", "last", "chars", "tags", "link_chars", "link_tags", "children", "density", "total", "wraps", "held")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool, linked: bool, first: int):
         self.tag, self.parent, self.dropped, self.linked, self.first = tag, parent, dropped, linked, first
         self.chars = self.tags = self.link_chars = self.link_tags = 0
+        #: Its number if it is left out for what it seems to be, and the characters in it, left out or not.
+        self.wraps, self.held = 0, 0
         self.children: list[Element] = []
 
 
 class Page(HTMLParser):
-    """The elements of a page and its text pieces in order; dropped elements leave no pieces."""
+    """The elements of a page and its text pieces in order; dropped elements leave no pieces.
 
-    def __init__(self, html: str):
+    Elements whose number is in ``stay`` are not dropped for their kind or name.
+    """
+
+    def __init__(self, html: str, stay: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.pieces: list[str] = []
+        self.stay, self.started = stay, 0
+        self.wrappers: list[tuple[int, str, int]] = []
+        #: The longest article: its characters, and the dropped elements around it.
+        self.article: tuple[int, list[int]] = (0, [])
         self.body = Element("body", None, False, False, 0)
         self.open = [self.body]
         self.feed(UNFINISHED_TAG.sub("", html))
@@ -86,25 +100,36 @@ class Page(HTMLParser):
         parent = self.open[-1]
         if block and not parent.dropped:
             self.pieces.append(" ")
-        dropped = parent.dropped or tag in DROPPED or self.says_dropped(attrs)
-        if tag == "header" and not any(x.tag in ARTICLE for x in self.open):
-            dropped = True
+        self.started += 1
+        seems = tag in WRAPPERS or self.named_dropped(attrs) or tag == "header" and not any(x.tag in ARTICLE for x in self.open)
+        never = tag in DROPPED - WRAPPERS or self.hidden(attrs)
+        dropped = parent.dropped or never or seems and self.started not in self.stay
         if tag in VOID:
             parent.tags += not parent.dropped
             return
         own = Element(tag, parent, dropped, parent.linked or tag == "a", len(self.pieces))
+        own.wraps = self.started if seems and dropped else 0
+        own.held = -1 if never or parent.held < 0 else 0
         self.open.append(own)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
-    def says_dropped(self, attrs: list[tuple[str, str | None]]) -> bool:
-        for name, value in attrs:
-            if name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", "").lower():
-                return True
-            if name in ("class", "id", "role") and DROPPED_NAMES.intersection(NAME.findall((value or "").lower())):
-                return True
-        return False
+    def hidden(self, attrs: list[tuple[str, str | None]]) -> bool:
+        return any(n == "hidden" or n == "style" and "display:none" in (v or "").replace(" ", "").lower() for n, v in attrs)
+
+    def named_dropped(self, attrs: list[tuple[str, str | None]]) -> bool:
+        names = (LAYOUT.sub("", (v or "").lower()) for n, v in attrs if n in ("class", "id", "role"))
+        return any(DROPPED_NAMES.intersection(NAME.findall(x)) for x in names)
+
+    def wrongly_dropped(self) -> frozenset[int]:
+        """Dropped elements around the longest article, forms around most of the text, and others that leave hardly any."""
+        size, around = self.article
+        left = self.body.chars
+        if not around:
+            most = [(k, tag, held) for k, tag, held in self.wrappers if 2 * held > self.body.held]
+            around = [k for k, tag, held in most if tag == "form" or held > 10 * left and not (size and left)]
+        return frozenset(around)
 
     def handle_endtag(self, tag: str) -> None:
         through = INLINE if tag in INLINE else None
@@ -123,6 +148,12 @@ class Page(HTMLParser):
     def end_element(self) -> None:
         own = self.open.pop()
         own.last = len(self.pieces)
+        if own.parent is not None and own.held > 0:
+            own.parent.held += own.held
+        if own.wraps:
+            self.wrappers.append((own.wraps, own.tag, own.held))
+        if own.tag in ARTICLE and own.held > self.article[0]:
+            self.article = own.held, [x.wraps for x in self.open if x.wraps]
         if own.dropped:
             return
         if own.tag not in INLINE:
@@ -137,9 +168,11 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         own = self.open[-1]
+        size = len(data.strip())
+        if own.held >= 0:
+            own.held += size
         if not own.dropped:
             self.pieces.append(data)
-            size = len(data.strip())
             own.chars += size
             own.link_chars += size * own.linked
 
@@ -187,7 +220,11 @@ def density(own: Element, body_links: float) -> float:
 
 def extract(html: str | None) -> str:
     """Main text of a page with white space folded; empty for null, empty and text-free pages."""
-    return Page(html).text() if html else ""
+    if not html:
+        return ""
+    page = Page(html)
+    stay = page.wrongly_dropped()
+    return (Page(html, stay) if stay else page).text()
 
 
 def extract_columns(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

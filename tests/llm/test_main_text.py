@@ -20,6 +20,12 @@ CASES = [
     (f"<div><p>{PROSE * 30}</p><p>short</p><script>if (a</p>b)</script></div><form>q</form>", f"{PROSE * 30}short"),
     ("<article>" + "<div>" * 3000 + "deep" + "</article>", "deep"),
     (f"<div>{f'<p>{PROSE}</p>' * 10}</div><div>{f'<p>{PROSE}</p>' * 10}</div>", (PROSE * 20).strip()),
+    (f"<form><nav>Home</nav><article><p>{PROSE}</p></article><div class=comments>{PROSE}</div></form>", PROSE.strip()),
+    (f"<form><nav>Home</nav><div><p>{PROSE}</p><p>{PROSE}</p></div></form>", (PROSE * 2).strip()),
+    (f"<main><h1>T</h1><form><p>{PROSE}</p></form></main>", f"T {PROSE}".strip()),
+    (f"<div class=search-page><p>{PROSE}</p></div>", PROSE.strip()),
+    (f"<div class='page has-sidebar'><p>{PROSE}</p><div class=sidebar>{PROSE * 2}</div></div>", PROSE.strip()),
+    (f"<body class='no-sidebar'><div class='no-sidebar'><article>{PROSE}</article></div>", PROSE.strip()),
     ("<article>a<!-- no --><p hidden>b</p>&copy;&nbsp;c</article", "a © c"),
 ]
 
