@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from coachline.llm import likelihood
@@ -44,5 +45,11 @@ def test_every_word_has_its_own_count(spark):
     assert {r.doc_id: r.score for r in got} == {k: pytest.approx(once, abs=1e-6) for k in range(40)}
 
 
+def test_a_common_pair_is_one_entry_per_block():
+    block = pa.table({"text": ["common passage"] * 1000, "block": [3] * 1000})
+    rows = likelihood.ask(likelihood.RANGE_BITS)(block).to_pylist()
+    assert [n for r in rows for n in likelihood.unpacked(r["n"])] == [1000] * 3
+
+
 def test_no_documents(spark):
     assert likelihood.score_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
