@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachline.functions.workers import ship_with_job
-from coachline.llm.packing import SPLIT, encoder, vocabulary
+from coachline.llm.byte_pairs import BytePairs, vocabulary
 from coachline.session import written
 
 ship_with_job(__name__)
@@ -107,7 +107,7 @@ def append_turns(ranks: dict[bytes, int]):
     """Tokenize the turns of each stream and lay them end to end; rows come sorted by stream, rank and depth."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks)
+        coder = BytePairs(ranks)
         now, end, path = None, 0, []
         for batch in batches:
             rows = []
@@ -116,8 +116,10 @@ def append_turns(ranks: dict[bytes, int]):
                     now, end, path = stream, 0, []
                 del path[depth:]
                 position, attends = path[-1] if path else (0, [])
-                head, body, tail = encode(OPEN + escape(role) + MIDDLE), encode(escape(text)), encode(CLOSE)
-                ids = np.array([*head, *body, *tail], dtype="<u4")
+                head, body, tail = (
+                    coder.encode(part, markers=False) for part in (OPEN + escape(role) + MIDDLE, escape(text), CLOSE)
+                )
+                ids = np.concatenate([head, body, tail])
                 learned = (len(head), len(head) + len(body)) if role == LEARNED else (0, 0)
                 rows.append((stream, rank, depth, ids.tobytes(), end, position, attends, *learned))
                 after = end + len(ids)
@@ -142,9 +144,10 @@ def format_conversations(conversations: DataFrame, ranks: dict[bytes, int] | Non
     """
     turns = numbered_turns(conversations)
     places = order_conversations(turns)
-    new = turns.drop("hash").join(places, "conv_id").filter("depth >= shared").select("stream", "rank", "depth", "role", "text")
+    same = turns["conv_id"].eqNullSafe(places["conv_id"])
+    new = turns.drop("hash").join(places, same).filter("depth >= shared").select("stream", "rank", "depth", "role", "text")
     parts = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = new.repartition(parts, "stream").sortWithinPartitions("stream", "rank", "depth")
+    dealt = new.repartitionById(parts, F.col("stream")).sortWithinPartitions("stream", "rank", "depth")
     return written(dealt.mapInArrow(append_turns(ranks or vocabulary()), TREE_DDL), "chat-tree"), places
 
 
@@ -152,9 +155,7 @@ def read_turns(ranks: dict[bytes, int]):
     """Digests of the conversation that ends at each turn, decoded from the stream's ids alone."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        decode = tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).decode_bytes
+        decode = BytePairs(ranks).decode
         now, path = None, []
         for batch in batches:
             rows = []
@@ -163,7 +164,7 @@ def read_turns(ranks: dict[bytes, int]):
                     now, path = stream, []
                 del path[depth:]
                 turns, learned, n_learned, n_chars = path[-1] if path else (hashlib.sha256(), hashlib.sha256(), 0, 0)
-                ids = np.frombuffer(ids, dtype="<u4").tolist()
+                ids = np.frombuffer(ids, dtype="<u4")
                 whole = decode(ids).decode()
                 role, _, text = whole.removeprefix(OPEN).removesuffix(CLOSE).partition(MIDDLE)
                 lesson = unescape(decode(ids[low:high]).decode())
@@ -184,7 +185,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     ranks = vocabulary()
     tree, places = format_conversations(conversations, ranks)
     parts = int(tree.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    streams = tree.select("stream", "rank", "depth", "ids", "learn_from", "learn_to").repartition(parts, "stream")
+    streams = tree.select("stream", "rank", "depth", "ids", "learn_from", "learn_to").repartitionById(parts, F.col("stream"))
     found = streams.sortWithinPartitions("stream", "rank", "depth").mapInArrow(
         read_turns(ranks),
         "stream int, leaf long, depth long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",

@@ -13,10 +13,7 @@ open that another group could have filled.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.functions.workers import ship_with_job
+from coachline.llm.byte_pairs import BytePairs, vocabulary
 from coachline.llm.tables import read
 from coachline.session import written
 
@@ -32,24 +30,6 @@ ship_with_job(__name__)
 SIZE = 2048
 GROUP = 20_000
 END = 0
-#: Marks the end of a text where it stands in one; its id follows the ranks.
-MARKER = "<|endoftext|>"
-#: Where byte-level BPE splits a text before merging.
-SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-
-
-def vocabulary(path: str | None = None) -> dict[bytes, int]:
-    """Token ranks from a rank file, by default the byte-level BPE in the folder ``TOKENIZER_DIR`` names."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
-def encoder(ranks: dict[bytes, int]):
-    import tiktoken
-
-    marker = {MARKER: max(ranks.values()) + 1}
-    return partial(tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=marker).encode, allowed_special="all")
 
 
 def tokenize(docs: DataFrame, size: int = SIZE, ranks: dict[bytes, int] | None = None) -> DataFrame:
@@ -60,11 +40,11 @@ def tokenize(docs: DataFrame, size: int = SIZE, ranks: dict[bytes, int] | None =
     ranks = ranks or vocabulary()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks)
+        encode = BytePairs(ranks).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.array([*encode(text or ""), END], dtype="<u4")
+                ids = np.append(encode(text or ""), np.uint32(END)).astype("<u4")
                 edges = [0, *range((len(ids) - 1) % size + 1, len(ids) + 1, size)]
                 rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
             columns = list(zip(*rows)) or [()] * 5
