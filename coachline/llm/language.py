@@ -4,10 +4,14 @@ Runs of one to three characters of the lower-cased text are hashed into a
 fixed number of slots.  Training counts slots per language on Spark; the
 matrix of log probabilities (slots times languages) is small and goes to every
 task, where a text's score is the sum of the matrix rows its n-grams name.
+
+A text always fits one language best.  Whether it is in that language at all
+shows in the mean log probability of its n-grams, beside that of the training texts.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -25,8 +29,11 @@ ship_with_job(__name__)
 SLOT_BITS = 15
 LONGEST = 3
 WINDOW = 1 << 18
-LETTER = re.compile(r"[^\W\d_]")
+WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
+FOUND = "lang_pred string, score double, fit double"
+#: Part of the hashes of texts that are picked for training, out of so many.
+HASHES = (1 << 63) - 1
 
 
 def slots(text: str) -> Iterator[np.ndarray]:
@@ -45,6 +52,10 @@ def slots(text: str) -> Iterator[np.ndarray]:
             yield (key[:own] >> np.uint32(32 - SLOT_BITS)).astype(np.int64)
 
 
+def has_letter(text: str) -> bool:
+    return any(c.isalpha() for word in WORD.finditer(text) for c in word[0])
+
+
 def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slot counts of each language among the rows of one task."""
     counts: dict[str, np.ndarray] = {}
@@ -64,44 +75,58 @@ class LanguageModel:
     def __init__(self, counts: dict[str, np.ndarray], smoothing: float = 0.5):
         self.languages = sorted(counts)
         table = np.array([counts[x] for x in self.languages], dtype=np.float64).reshape(len(counts), 1 << SLOT_BITS)
+        seen = table.copy()
         table += smoothing
         self.logs = np.ascontiguousarray(np.log(table / table.sum(axis=1, keepdims=True)).T.astype(np.float32))
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not LETTER.search(text):
-            return UNKNOWN, 0.0
-        total = np.zeros(len(self.languages))
+        #: The mean log probability of each language's own training texts.
+        self.usual = (seen * self.logs.T).sum(axis=1) / np.maximum(seen.sum(axis=1), 1)
+
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """The best language, its probability among all, and how far the text falls short of that language's usual fit.
+
+        The last is about 0 for ordinary text and below for other text; short
+        texts vary more and get an allowance.
+        """
+        if not text or not self.languages or not has_letter(text):
+            return UNKNOWN, 0.0, 0.0
+        total, n = np.zeros(len(self.languages)), 0
         for found in slots(text):
             total += self.logs.take(found, axis=0).sum(axis=0, dtype=np.float64)
+            n += len(found)
         share = np.exp(total - total.max())
         best = int(share.argmax())
-        return self.languages[best], float(share[best] / share.sum())
+        fit = total[best] / n - self.usual[best] + 4 / math.sqrt(n)
+        return self.languages[best], float(share[best] / share.sum()), float(fit)
 
     def __call__(self, columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             found = [self.predict(x.as_py()) for x in column]
             yield pa.StructArray.from_arrays(
-                [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
-                names=["lang_pred", "score"],
+                [pa.array([x[k] for x in found], t) for k, t in enumerate((pa.string(), pa.float64(), pa.float64()))],
+                names=["lang_pred", "score", "fit"],
             )
 
     def column(self, text):
-        """The struct (``lang_pred``, ``score``) for a text column."""
-        return arrow_udf(self.__call__, "lang_pred string, score double", ArrowUDFType.SCALAR_ITER)(text)
+        """The struct (``lang_pred``, ``score``, ``fit``) for a text column."""
+        return arrow_udf(self.__call__, FOUND, ArrowUDFType.SCALAR_ITER)(text)
 
 
 def train(labelled: DataFrame, max_rows: int = 20_000, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Fit on about ``max_rows`` rows, chosen by a hash of the text; all of them where there are no more.
 
-    Rows without text or language are left out.
+    Rows without text or language are left out.  Rows that all share one text
+    may all be passed over; that is an error, as nothing could be learned.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    share = min(1.0, max_rows / max(1, rows.count()))
-    picked = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    n_rows = rows.count()
+    share = min(1.0, max_rows / max(1, n_rows))
+    picked = rows.filter(F.shiftrightunsigned(F.xxhash64("text"), 1) <= min(HASHES, int(share * HASHES)))
     found = picked.mapInArrow(count_slots, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
     counts: dict[str, np.ndarray] = {}
     for row in found.collect():
         counts.setdefault(row.lang, np.zeros(1 << SLOT_BITS))[row.slot] = row.n
+    if n_rows and not counts and not rows.filter("text <> ''").isEmpty():
+        raise ValueError(f"none of {n_rows} labelled rows was picked for training; raise max_rows")
     return LanguageModel(counts)
 
 
@@ -123,10 +148,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def in_known_language(docs: DataFrame, model: LanguageModel, least: float = 1 / 3) -> DataFrame:
-    """Documents with letters, in a language that the model gives a score of at least ``least``.
+def in_known_language(docs: DataFrame, model: LanguageModel, least_fit: float = -1.8) -> DataFrame:
+    """Documents with letters whose text fits the language that suits it best.
 
-    A word or two can fit several languages; the default keeps them.
+    The default keeps noisy text of a learned language and rejects other languages.
     """
     found = model.column("text")
-    return docs.filter((found["lang_pred"] != UNKNOWN) & (found["score"] >= least))
+    return docs.filter((found["lang_pred"] != UNKNOWN) & (found["fit"] >= least_fit))

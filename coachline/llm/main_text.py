@@ -3,13 +3,17 @@
 A page's elements are scored by the characters they hold per tag, lowered by
 the share of both that lies in links.  The scores of an element's children add
 up to its density sum: high where many text-rich blocks stand side by side.
-The element with the highest sum marks the article.  The least density on the
-path from the body down to it is the threshold above which other elements
-count as main text too.
+The element with the highest sum marks the main text.  The least density on the
+path from the body down to it is the threshold for what stands around it.
+
+If the marked element lies in an ``article`` or ``main`` element, that is the
+text, as a whole.  If not, everything on the page is, except blocks that stay
+below the threshold because they are mostly links, and copyright notices.
 
 Menus, forms, notices and the like, known by element or class name, are left
-out before scoring, so that a short article is not lost beside them.  One that
-wraps the article itself, or nearly all text of a page, stays.
+out before scoring, so that a short article is not lost beside them.  What such
+an element holds can show that it is none: the longest article of the page, the parts of a whole
+page, or paragraphs in a form that has nothing to fill in.
 """
 
 from __future__ import annotations
@@ -51,23 +55,37 @@ ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
 }
 ARTICLE = {"article", "main"}
+#: What the last word of a name may say about a collection of what the word before it names.
+COLLECTIONS = {
+    "area", "bar", "block", "box", "buttons", "container", "form", "icons", "item", "items", "links", "list", "section",
+    "signup", "slot", "unit", "widget", "wrap", "wrapper",
+}
 WITHIN_BLOCKS = INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote", "td", "tr", "tbody"}
 #: Elements that may wrap a whole page or article all the same.
 WRAPPERS = {"aside", "dialog", "footer", "form", "menu", "nav"}
-#: A class of these with a dropped name tells of the page's layout, not of the element.
-LAYOUT = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]+")
+#: Words that tell of the page's layout when they stand before a dropped name.
+LAYOUT = {"has", "no", "with", "without"}
 NAME = re.compile(r"[A-Za-z]+")
+#: What elements can hold: fields to fill in, parts of a whole page, paragraphs, headings, links.
+FIELD, PART, PARAGRAPH, HEADING, LINK = 1, 2, 4, 8, 16
+SHOWS = {
+    **dict.fromkeys(("input", "textarea", "select", "button"), FIELD),
+    **dict.fromkeys(("nav", "header", "footer", "aside", "article", "main"), PART),
+    **dict.fromkeys(("h1", "h2", "h3", "h4", "h5", "h6"), HEADING), "p": PARAGRAPH, "a": LINK,
+}
+COPYRIGHT = re.compile(r"\s*(?:©|\(c\)\s*\d{4}|copyright\s+(?:©|\(c\)|\d{4})|all rights reserved)", re.IGNORECASE)
 UNFINISHED_TAG = re.compile(r"</?[A-Za-z][^<>]*\Z")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "linked", "first", "last", "chars", "tags", "link_chars", "link_tags", "children", "density", "total", "wraps", "held")
+    __slots__ = ("tag", "parent", "dropped", "linked", "first", "last", "chars", "tags", "link_chars", "link_tags", "children", "density", "total", "wraps", "held", "shows")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool, linked: bool, first: int):
         self.tag, self.parent, self.dropped, self.linked, self.first = tag, parent, dropped, linked, first
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         #: Its number if it is left out for what it seems to be, and the characters in it, left out or not.
         self.wraps, self.held = 0, 0
+        self.shows = SHOWS.get(tag, 0)
         self.children: list[Element] = []
 
 
@@ -81,7 +99,8 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.pieces: list[str] = []
         self.stay, self.started = stay, 0
-        self.wrappers: list[tuple[int, str, int]] = []
+        #: Dropped elements whose contents show that they should not be.
+        self.wrong: list[int] = []
         #: The longest article: its characters, and the dropped elements around it.
         self.article: tuple[int, list[int]] = (0, [])
         self.body = Element("body", None, False, False, 0)
@@ -106,6 +125,7 @@ class Page(HTMLParser):
         dropped = parent.dropped or never or seems and self.started not in self.stay
         if tag in VOID:
             parent.tags += not parent.dropped
+            parent.shows |= SHOWS.get(tag, 0)
             return
         own = Element(tag, parent, dropped, parent.linked or tag == "a", len(self.pieces))
         own.wraps = self.started if seems and dropped else 0
@@ -119,17 +139,11 @@ class Page(HTMLParser):
         return any(n == "hidden" or n == "style" and "display:none" in (v or "").replace(" ", "").lower() for n, v in attrs)
 
     def named_dropped(self, attrs: list[tuple[str, str | None]]) -> bool:
-        names = (LAYOUT.sub("", (v or "").lower()) for n, v in attrs if n in ("class", "id", "role"))
-        return any(DROPPED_NAMES.intersection(NAME.findall(x)) for x in names)
+        return any(names_surroundings(name) for n, v in attrs if n in ("class", "id", "role") for name in (v or "").lower().split())
 
     def wrongly_dropped(self) -> frozenset[int]:
-        """Dropped elements around the longest article, forms around most of the text, and others that leave hardly any."""
-        size, around = self.article
-        left = self.body.chars
-        if not around:
-            most = [(k, tag, held) for k, tag, held in self.wrappers if 2 * held > self.body.held]
-            around = [k for k, tag, held in most if tag == "form" or held > 10 * left and not (size and left)]
-        return frozenset(around)
+        """Dropped elements that are none of what they seem to be, and those around the longest article."""
+        return frozenset(self.article[1] + self.wrong)
 
     def handle_endtag(self, tag: str) -> None:
         through = INLINE if tag in INLINE else None
@@ -150,8 +164,10 @@ class Page(HTMLParser):
         own.last = len(self.pieces)
         if own.parent is not None and own.held > 0:
             own.parent.held += own.held
-        if own.wraps:
-            self.wrappers.append((own.wraps, own.tag, own.held))
+        if own.parent is not None:
+            own.parent.shows |= own.shows
+        if own.wraps and holds_text(own):
+            self.wrong.append(own.wraps)
         if own.tag in ARTICLE and own.held > self.article[0]:
             self.article = own.held, [x.wraps for x in self.open if x.wraps]
         if own.dropped:
@@ -196,16 +212,42 @@ class Page(HTMLParser):
         least = min(x.density for x in path)
         whole = [x for x in path if x.tag in ARTICLE]
         chosen = whole[-1] if whole else next((x for x in path if x.tag not in WITHIN_BLOCKS), self.body)
-        above = set(map(id, path[path.index(chosen) + 1 :]))
-        kept, waiting = [], [self.body]
+        around = set(map(id, path[path.index(chosen) :]))
+        kept = [not whole] * len(self.pieces)
+        waiting = [(self.body, False)]
         while waiting:
-            own = waiting.pop()
-            if own is chosen or id(own) not in above and own.tag not in INLINE and own.chars and own.density >= least:
-                kept.append(own)
-            else:
-                waiting += own.children
-        kept.sort(key=lambda own: own.first)
-        return " ".join(" ".join("".join(self.pieces[own.first : own.last]).split()) for own in kept).strip()
+            own, inside = waiting.pop()
+            inside = inside or own is chosen and own is not self.body
+            if whole:
+                stays = own is chosen or own.tag in ARTICLE and own.density >= least and id(own) not in around
+                if stays:
+                    kept[own.first : own.last] = [True] * (own.last - own.first)
+                    continue
+            elif own.tag not in INLINE and id(own) not in around:
+                links = own.density < least and 2 * own.link_chars > own.chars
+                if links and not inside or self.is_notice(own):
+                    kept[own.first : own.last] = [False] * (own.last - own.first)
+                    continue
+            waiting += [(x, inside) for x in own.children]
+        return " ".join("".join(x if k else " " for x, k in zip(self.pieces, kept)).split())
+
+    def is_notice(self, own: Element) -> bool:
+        return all(x.tag in INLINE for x in own.children) and bool(COPYRIGHT.match("".join(self.pieces[own.first : own.last])))
+
+
+def names_surroundings(name: str) -> bool:
+    """Whether a class, id or role names an element that is not text: its last word does, or says that it collects such."""
+    words = NAME.findall(name)
+    while len(words) > 1 and words[-1] in COLLECTIONS:
+        words.pop()
+    return bool(words) and words[-1] in DROPPED_NAMES and not LAYOUT.intersection(words[:-1])
+
+
+def holds_text(own: Element) -> bool:
+    """Whether an element that seems to be a form or a page's header holds text of the page all the same."""
+    if own.tag == "form":
+        return bool(own.shows & PART or own.shows & PARAGRAPH and not own.shows & FIELD)
+    return own.tag == "header" and own.parent.tag != "body" and own.shows & (HEADING | LINK) == HEADING
 
 
 def density(own: Element, body_links: float) -> float:

@@ -19,6 +19,8 @@ TALKS = {
     8: [("user", str(k)) for k in range(400)],
     9: [(None, None)],
     10: [("us<|>er\n", "\n")],
+    11: [("user", " " * 1_200_000 + "x"), ("assistant", "a <|endoftext|> b")],
+    None: [("user", "hi"), ("assistant", "no id")],
 }
 SCHEMA = "conv_id long, turn int, role string, text string"
 
@@ -32,11 +34,13 @@ def digest(text):
 
 
 def test_conversations_come_back(spark):
-    got = {r[0]: tuple(r)[1:5] for r in chat.conversation_digests(spark.createDataFrame(rows()[::-1], SCHEMA)).collect()}
+    got = {r[0]: tuple(r)[1:] for r in chat.conversation_digests(spark.createDataFrame(rows()[::-1], SCHEMA)).collect()}
     want = {}
     for c, turns in TALKS.items():
         loss = "".join(t for r, t in turns if r == "assistant")
-        want[c] = (len(turns), digest("".join(f"{r or ''}\n{t or ''}\n" for r, t in turns)), len(loss), digest(loss))
+        whole = [chat.OPEN + chat.escape(r or "") + chat.MIDDLE + chat.escape(t or "") + chat.CLOSE for r, t in turns]
+        told = digest("".join(f"{r or ''}\n{t or ''}\n" for r, t in turns))
+        want[c] = (len(turns), told, len(loss), digest(loss), sum(map(len, whole)))
     assert got == want
 
 

@@ -26,6 +26,13 @@ CASES = [
     (f"<div class=search-page><p>{PROSE}</p></div>", PROSE.strip()),
     (f"<div class='page has-sidebar'><p>{PROSE}</p><div class=sidebar>{PROSE * 2}</div></div>", PROSE.strip()),
     (f"<body class='no-sidebar'><div class='no-sidebar'><article>{PROSE}</article></div>", PROSE.strip()),
+    (f"<h1>T</h1><section><h2>A</h2><p>{PROSE * 5}</p></section><section><h2>B</h2><p>{PROSE * 5}</p></section>", f"T A {PROSE * 5}B {PROSE * 5}".strip()),
+    (f"<div><h1>T</h1></div><div><p>{PROSE * 5}</p><p>{PROSE * 5}</p></div><div><p>The end.</p></div>", f"T {PROSE * 10}The end."),
+    (f"<header>Site</header><div><header><h1>T</h1></header><p>{PROSE}</p></div>", f"T {PROSE}".strip()),
+    (f"<article><div class=share-price>7</div><div class='search-results'>8</div><p id=related-work>{PROSE}</p></article>", f"7 8 {PROSE}".strip()),
+    (f"<div><p>{PROSE * 5}</p></div><div>© 2024 Harbour News. All rights reserved.</div>", (PROSE * 5).strip()),
+    (f"<div><p>{PROSE * 5}</p></div><div><a href=a>One story</a> <a href=b>Another story</a></div>", (PROSE * 5).strip()),
+    (f"<p>{PROSE}</p><form><h3>News</h3><p>{PROSE * 30}</p><input name=mail></form>", PROSE.strip()),
     ("<article>a<!-- no --><p hidden>b</p>&copy;&nbsp;c</article", "a © c"),
 ]
 

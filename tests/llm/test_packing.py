@@ -24,7 +24,7 @@ def check_layout(rows, size):
 
 
 def test_documents_come_back_from_their_sequences(spark):
-    texts = [None, "", " ", "<|endoftext|> it's\r\n\t  12", "a <|endoftext|><|endoftext|>\n b <|endoftext|", "é" * 50, "word " * 9000, "x" * 30_000, " " * 5000, "a", "a"]
+    texts = [None, "", " ", "<|endoftext|> it's\r\n\t  12", "a <|endoftext|><|endoftext|>\n b <|endoftext|", "é" * 50, "word " * 9000, "x" * 30_000, " " * 5000, " " * 1_200_000 + "x", "a", "a"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     packed = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in packing.sequences(docs).collect()}
     rows = packing.pack_documents(docs).collect()
