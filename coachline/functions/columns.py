@@ -73,6 +73,13 @@ def in_period(start, end, ts: str = "trip_date_time") -> Column:
     return F.col(ts).between(ts_literal(start), ts_literal(end))
 
 
+def in_months_of(start, end, year: str = "year", month: str = "month") -> Column:
+    """Whether a year and month lie in a period; on partition columns, folders outside are never read."""
+    from_, to = (str(x)[:7].split("-") for x in (start, end))
+    months = F.col(year) * 12 + F.col(month)
+    return months.between(int(from_[0]) * 12 + int(from_[1]), int(to[0]) * 12 + int(to[1]))
+
+
 def below_ratio(num: Column, den: Column, threshold) -> Column:
     """Exact test ``num / den < threshold`` on integers, null when ``den`` is 0."""
     frac = Fraction(str(threshold))

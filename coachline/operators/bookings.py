@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coachline.functions.columns import is_active_detail, money
+from coachline.functions.columns import has_text, is_active_detail, is_ended, money
 from coachline.functions.joins import left_join_named
 from coachline.operators.kpis import distinct_details, unique_by_ticket
+from coachline.operators.quality import apply_defaults
+from coachline.sources.schemas import BOOKING_DETAILS
 
 
 def double_booked_seats(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -63,6 +65,69 @@ def sales(t: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def revenue_cube(sales: DataFrame) -> DataFrame:
+    """Number and net amount of sales by operator, route and month, with all subtotals and the grand total.
+
+    Sales are added up to the finest level first, so that the eight groupings
+    work on few rows.  Columns of dimensions that a row adds up over are null.
+    An empty row that counts for nothing makes sure that there is a grand total.
+    """
+    known = sales.filter("trip_date_time is not null and company_id is not null")
+    finest = known.groupBy(
+        "company_id", F.struct("start_terminal", "end_terminal").alias("route"),
+        F.struct(F.year("trip_date_time").alias("year"), F.month("trip_date_time").alias("month")).alias("month"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("net_amount").alias("amount"))
+    nothing = sales.sparkSession.range(1).select(F.lit(0).cast("long").alias("n"), money(F.lit(0)).alias("amount"))
+    cube = (
+        finest.unionByName(nothing, allowMissingColumns=True).cube("company_id", "route", "month")
+        .agg(F.sum("n").alias("sale_count"), money(F.sum("amount")).alias("net_amount"), F.grouping_id().alias("level"))
+        .filter("sale_count > 0 or level = 7")
+    )
+    return cube.select(
+        "company_id", "route.start_terminal", "route.end_terminal", "month.year", F.col("month.month").alias("month"),
+        "sale_count", "net_amount",
+    )
+
+
+def booking_curves(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Active sales of each route's ended trips by full days left until departure, and how many were sold by then."""
+    trips = t["trips"].filter(is_ended()).select("trip_id", "trip_date_time", "start_terminal", "end_terminal")
+    tickets = t["tickets"].select("ticket_id", "trip_id").join(trips, "trip_id")
+    details = unique_by_ticket(t["booking_details"].filter(is_active_detail())).join(tickets, "ticket_id")
+    booked = details.join(t["bookings"].select("booking_id", "booking_date_time"), "booking_id")
+    left = F.unix_micros(F.col("trip_date_time").cast("timestamp")) - F.unix_micros(F.col("booking_date_time").cast("timestamp"))
+    route = ["start_terminal", "end_terminal"]
+    daily = booked.groupBy(*route, F.floor(left / 86_400_000_000).cast("int").alias("days_before")).agg(F.count(F.lit(1)).alias("sold"))
+    whole = Window.partitionBy(*route)
+    so_far = F.sum("sold").over(whole.orderBy(F.desc("days_before")))
+    return daily.select(
+        *route, "days_before", "sold", so_far.alias("sold_so_far"), (so_far / F.sum("sold").over(whole)).alias("sold_share")
+    )
+
+
+def judge_new_sales(t: Mapping[str, DataFrame], landed: DataFrame) -> DataFrame:
+    """Each distinct landed sale as a booking detail with its declared defaults, and whether it can be loaded.
+
+    ``outcome`` is ``LOADED`` or the first reason against it: ``LOADED_BEFORE``,
+    ``MISSING_VALUE``, ``UNKNOWN_BOOKING`` or ``UNKNOWN_TICKET``.
+    """
+    new = apply_defaults(landed.distinct(), "booking_details")
+
+    def known(table: str, *key: str) -> DataFrame:
+        return t[table].select(*key).distinct().withColumn(f"_{table}", F.lit(True))
+
+    found = new.join(known("booking_details", "booking_id", "ticket_id"), ["booking_id", "ticket_id"], "left")
+    found = found.join(known("bookings", "booking_id"), "booking_id", "left").join(known("tickets", "ticket_id"), "ticket_id", "left")
+    outcome = (
+        F.when(F.col("_booking_details"), "LOADED_BEFORE")
+        .when(~has_text("passenger_name") | ~has_text("passenger_ic"), "MISSING_VALUE")
+        .when(F.col("_bookings").isNull(), "UNKNOWN_BOOKING")
+        .when(F.col("_tickets").isNull(), "UNKNOWN_TICKET")
+        .otherwise("LOADED")
+    )
+    return found.select(*BOOKING_DETAILS.fieldNames(), outcome.alias("outcome"))
+
+
 def driver_shift_conflicts(driver_lists: DataFrame) -> DataFrame:
     """Pairs of trips whose shifts overlap for one driver.
 

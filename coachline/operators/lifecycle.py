@@ -77,7 +77,7 @@ def judge_cancellations(t: Mapping[str, DataFrame], raw_requests: DataFrame) ->
 
 
 def cancellation_refunds(
-    t: Mapping[str, DataFrame], outcomes: DataFrame, now=RUN_NOW
+    t: Mapping[str, DataFrame], outcomes: DataFrame, now=RUN_NOW, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One refund per refundable detail of an accepted trip: its full fare, the payment's method.
 
@@ -100,6 +100,7 @@ def cancellation_refunds(
     numbered = assign_ids(rows, ["seq", "booking_id", "ticket_id"], start, "refund_id")
     return numbered.select(
         "refund_id",
+        *keep,
         "booking_id",
         "ticket_id",
         "trip_id",
@@ -141,17 +142,17 @@ def cancelled_trips(t: Mapping[str, DataFrame], outcomes: DataFrame) -> DataFram
 
 
 def cancellation_audit(
-    t: Mapping[str, DataFrame], outcomes: DataFrame, now=RUN_NOW, user: str = RUN_USER
+    t: Mapping[str, DataFrame], outcomes: DataFrame, now=RUN_NOW, user: str = RUN_USER,
+    start: int = AUDIT_ID_START, keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One UPDATE audit row per accepted cancellation, ids from 100000 by seq."""
+    """One UPDATE audit row per accepted cancellation, ids from ``start`` by seq."""
     acc = outcomes.filter("accepted").select("seq", "trip_id").join(t["trips"], "trip_id")
     acc = acc.select(
         "seq",
         trip_struct().alias("before"),
         trip_struct(trip_status=F.lit("CANCELLED")).alias("after"),
     )
-    numbered = assign_ids(acc, ["seq"], AUDIT_ID_START, "_aid")
-    return stamp_updates(numbered, now, user)
+    return stamp_updates(assign_ids(acc, ["seq"], start, "_aid"), now, user, keep=keep)
 
 
 @dataclass
@@ -295,6 +296,7 @@ def ticket_issue_audit(
     outcomes: DataFrame,
     now=RUN_NOW,
     user: str = RUN_USER,
+    start: int = AUDIT_ID_START,
 ) -> DataFrame:
     """One UPDATE audit row per accepted ticket request: seats before and after it."""
     acc = _accepted_quantities(raw_requests, outcomes).join(
@@ -305,8 +307,7 @@ def ticket_issue_audit(
         trip_struct(available_seats=F.col("seats_before")).alias("before"),
         trip_struct(available_seats=F.col("seats_before") + F.col("quantity")).alias("after"),
     )
-    numbered = assign_ids(acc, ["seq"], AUDIT_ID_START, "_aid")
-    return stamp_updates(numbered, now, user, keep=("seq",))
+    return stamp_updates(assign_ids(acc, ["seq"], start, "_aid"), now, user, keep=("seq",))
 
 
 @dataclass
@@ -472,6 +473,7 @@ def status_change_audit(
     outcomes: DataFrame,
     now=RUN_NOW,
     user: str = RUN_USER,
+    start: int = AUDIT_ID_START,
 ) -> DataFrame:
     """One UPDATE audit row per accepted status change: status before and after it."""
     reqs = requests_of(raw_requests, "status", ["new_status"])
@@ -486,8 +488,7 @@ def status_change_audit(
         trip_struct(trip_status=F.col("old_status")).alias("before"),
         trip_struct(trip_status=F.col("new_status")).alias("after"),
     )
-    numbered = assign_ids(acc, ["seq"], AUDIT_ID_START, "_aid")
-    return stamp_updates(numbered, now, user, keep=("seq",))
+    return stamp_updates(assign_ids(acc, ["seq"], start, "_aid"), now, user, keep=("seq",))
 
 
 @dataclass

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachline.operators import audit, bookings, ids, kpis, lifecycle, quality, replay, reports, requests
-from coachline.plans import snapshots
-from coachline.session import fresh_dir, tune
+from coachline.operators import audit, bookings, history, ids, kpis, lifecycle, quality, replay, reports, requests
+from coachline.plans import nightly, snapshots, trip_months
+from coachline.session import fresh_dir, tune, written
 from coachline.sources.tables import read_table, station
 
 
@@ -341,6 +341,27 @@ def replayed_trips(spark: SparkSession, root: str) -> DataFrame:
     return replay.replayed_trips(t, raw, replay.replay_outcomes(t, raw))
 
 
+def replayed_refunds(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    refunds = replay.replay_refunds(t, written(replay.replay_outcomes(t, t["trip_requests"]), "outcomes"))
+    return refunds.select(
+        "refund_id", "seq", "booking_id", "ticket_id", "trip_id", "refund_date_time", "refund_amount", "refund_method"
+    )
+
+
+def replayed_company_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return replay.replayed_companies(t, written(replay.replay_outcomes(t, t["trip_requests"]), "outcomes"))
+
+
+def run_nightly_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Run one night's jobs into fresh folders; returns the audit history that they leave."""
+    t = _t(spark, root)
+    past = fresh_dir(spark, "trip-history")
+    nightly.run_night(spark, t, t["trip_requests"], fresh_dir(spark, "night"), past)
+    return nightly.read_history(spark, past)
+
+
 def upsert_trips(spark: SparkSession, root: str) -> DataFrame:
     """Merge the trip change feed into a fresh snapshot; returns the changes' outcomes."""
     t = _t(spark, root)
@@ -374,3 +395,54 @@ def driver_shift_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_guards(spark: SparkSession, root: str) -> DataFrame:
     return quality.delete_guards(_t(spark, root))
+
+
+def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.revenue_cube(bookings.sales(_t(spark, root)))
+
+
+def booking_curves(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.booking_curves(_t(spark, root))
+
+
+def load_new_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Add the agencies' landed sales to the booking details in a fresh snapshot; returns each with its outcome."""
+    t = _t(spark, root)
+    return snapshots.run_sales_load(spark, t, t["detail_landing"], fresh_dir(spark, "sales-load"))
+
+
+# ---------------------------------------------------------------- trips over time
+
+
+def trip_history(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return history.trip_history(t["trips"], snapshots.ingest_trip_changes(t["trip_changes"])[0])
+
+
+def rescheduled_passengers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return history.rescheduled_passengers(t, written(trip_history(spark, root), "history"))
+
+
+def refresh_trip_months(spark: SparkSession, root: str) -> DataFrame:
+    """Store the trips by month, bring them up to the next snapshot, and return what changed in each month."""
+    t = _t(spark, root)
+    store = fresh_dir(spark, "trip-months")
+    trip_months.refresh_trips(spark, store, t["trips"])
+    return trip_months.refresh_trips(spark, store, t["trips_next"])
+
+
+def trips_from_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Load exported trips into a fresh snapshot; returns each line's trip and the columns that did not fit."""
+    tune(spark)
+    return snapshots.run_trip_load(spark, lines, fresh_dir(spark, "trip-load"))
+
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write both printable reports as text files; returns the files with their numbers of lines and characters."""
+    t = _t(spark, root)
+    found = [
+        snapshots.publish_report(lines, fresh_dir(spark, name)).select(F.lit(name).alias("report"), "*")
+        for name, lines in (("company_revenue", reports.company_revenue_report(t)), ("route_fares", reports.route_fares_report(t)))
+    ]
+    return found[0].unionByName(found[1])

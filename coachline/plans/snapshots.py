@@ -20,8 +20,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachline.functions.columns import RUN_NOW, RUN_USER
-from coachline.operators import bookings, lifecycle, quality, replay
+from coachline.functions.columns import RUN_NOW, RUN_USER, in_months_of, in_period
+from coachline.operators import bookings, lifecycle, loading, quality, replay
 from coachline.operators.requests import KINDS, distinct_requests, quarantined_requests
 from coachline.sources.schemas import ALL_SCHEMAS, TRIP_CHANGES
 from coachline.sources.tables import read_table
@@ -175,11 +175,42 @@ def run_sales_mart(spark: SparkSession, t: Mapping[str, DataFrame], out_dir: str
     return mart.select(*sales.columns)
 
 
+def run_sales_load(spark: SparkSession, t: Mapping[str, DataFrame], landed: DataFrame, out_dir: str) -> DataFrame:
+    """Write the booking details with the landed sales that fit, and the others with their outcome to quarantine.
+
+    Sales that the booking details already hold are recognised, so a file that lands again adds nothing.
+    """
+    judged = write_table(bookings.judge_new_sales(t, landed), f"{out_dir}/landed")
+    new = judged.filter("outcome = 'LOADED'").drop("outcome")
+    written = _write_rest(
+        out_dir, {"booking_details": t["booking_details"].unionByName(new), "quarantine": judged.filter("outcome <> 'LOADED'")}
+    )
+    mark_complete(spark, out_dir, [*written, "landed"])
+    return judged
+
+
+def run_trip_load(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write the lines that fit as trips, and every value that does not with its line and column to quarantine."""
+    found = write_table(loading.convert_trips(lines), f"{out_dir}/converted")
+    good = found.filter(F.size("bad_columns") == 0).select(*ALL_SCHEMAS["trips"].fieldNames())
+    written = _write_rest(out_dir, {"trips": good, "quarantine": loading.bad_values(lines, found)})
+    mark_complete(spark, out_dir, [*written, "converted"])
+    return found
+
+
+def publish_report(lines: DataFrame, path: str) -> DataFrame:
+    """Write a report (``line_no``, ``line``) as text files that, read in the order of their names, give its lines in order."""
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = lines.repartitionByRange(parts, "line_no").sortWithinPartitions("line_no")
+    ordered.select("line").write.mode("overwrite").text(path)
+    files = lines.sparkSession.read.text(path).groupBy(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"))
+    return files.agg(F.count(F.lit(1)).alias("line_count"), F.sum(F.length("value")).alias("char_count"))
+
+
 def load_station_snapshot(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Read the twelve raw tables strictly with their schemas and write them as one snapshot.
 
-    Trips are partitioned by year and month of departure, so period filters
-    prune whole folders.  Returns the row count of every written table.
+    Trips are partitioned by year and month of departure, see :func:`read_loaded_trips`.  Returns the row count of every written table.
     """
     items = {}
     for name in ALL_SCHEMAS:
@@ -207,10 +238,12 @@ def load_station_snapshot(spark: SparkSession, root: str, out_dir: str) -> DataF
     return out
 
 
-def read_loaded_trips(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Trips from a loaded snapshot, without the partition columns."""
-    cols = [f.name for f in ALL_SCHEMAS["trips"].fields]
-    return read_snapshot_table(spark, out_dir, "trips").select(*cols)
+def read_loaded_trips(spark: SparkSession, out_dir: str, start=None, end=None) -> DataFrame:
+    """Trips from a loaded snapshot, without the partition columns; of a period, only its months' folders are read."""
+    trips = read_snapshot_table(spark, out_dir, "trips")
+    if start is not None:
+        trips = trips.filter(in_months_of(start, end) & in_period(start, end))
+    return trips.select(*ALL_SCHEMAS["trips"].fieldNames())
 
 
 def run_validation(

@@ -122,6 +122,14 @@ TRIP_CHANGES = _struct(
     ("before", TRIPS),
     ("after", TRIPS),
 )
+DETAIL_CHANGES = _struct(
+    ("seq", LONG),
+    ("changed_at", TS),
+    ("action", STR),
+    ("user_id", STR),
+    ("before", BOOKING_DETAILS),
+    ("after", BOOKING_DETAILS),
+)
 
 # The seven tracked trip fields, each with a base and a ``new_`` column.
 AUDIT_FIELDS = [
@@ -161,6 +169,14 @@ FEED_SCHEMAS: dict[str, StructType] = {
     "trip_changes": TRIP_CHANGES,
 }
 ALL_SCHEMAS: dict[str, StructType] = {**STATION_SCHEMAS, **FEED_SCHEMAS}
+# What arrives after a snapshot was taken: newer calls and changes, the next trips, and agencies' sales.
+ARRIVAL_SCHEMAS: dict[str, StructType] = {
+    "request_feed": TRIP_REQUESTS,
+    "trips_next": TRIPS,
+    "detail_landing": StructType(BOOKING_DETAILS.fields[:4]),
+    "detail_changes": DETAIL_CHANGES,
+}
+READABLE: dict[str, StructType] = {**ALL_SCHEMAS, **ARRIVAL_SCHEMAS}
 
 # Declared keys.  Every other station table is keyed on its first column.
 PRIMARY_KEYS: dict[str, list[str]] = {

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from coachline.sources.schemas import ALL_SCHEMAS
+from coachline.sources.schemas import ALL_SCHEMAS, READABLE
 
 
 class SchemaMismatch(ValueError):
@@ -33,7 +33,7 @@ def check_schema(spark: SparkSession, root: str, name: str) -> None:
     Only Parquet footers are read; no data is scanned.
     """
     stored = spark.read.parquet(table_path(root, name)).schema
-    declared = ALL_SCHEMAS[name]
+    declared = READABLE[name]
     if _strip_nullability(stored) != _strip_nullability(declared):
         raise SchemaMismatch(
             f"{name}: stored {stored.simpleString()} differs from declared {declared.simpleString()}"
@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = False)
     """Read one table with its declared schema; ``strict`` also checks the footer first."""
     if strict:
         check_schema(spark, root, name)
-    return spark.read.schema(ALL_SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(READABLE[name]).parquet(table_path(root, name))
 
 
 class Station(Mapping):
@@ -61,7 +61,7 @@ class Station(Mapping):
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in ALL_SCHEMAS:
+        if name not in READABLE:
             raise KeyError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name, self.strict)

@@ -36,7 +36,7 @@ from coachline.operators.fold import IssueMachine, StatusMachine
 from coachline.operators.kpis import trip_net_revenue
 from coachline.operators.requests import KINDS
 from coachline.session import fresh_dir, tune, written
-from coachline.sources.schemas import ALL_SCHEMAS
+from coachline.sources.schemas import ALL_SCHEMAS, READABLE
 from coachline.sources.tables import station
 from coachline.streaming import state as st
 
@@ -56,7 +56,7 @@ def read_feed(
 ) -> DataFrame:
     """A table's files as a stream, in batches of bounded size."""
     limit = ("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.schema(ALL_SCHEMAS[name]).option(*limit).parquet(path)
+    return spark.readStream.schema(READABLE[name]).option(*limit).parquet(path)
 
 
 def _run(query) -> None:

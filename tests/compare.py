@@ -9,12 +9,12 @@ from pathlib import Path
 
 import duckdb
 
-from coachline.sources.schemas import ALL_SCHEMAS
+from coachline.sources.schemas import READABLE
 
 
 def duck(root: str):
     con = duckdb.connect()
-    for name in [*ALL_SCHEMAS, "request_feed"]:
+    for name in READABLE:
         path = Path(root) / f"{name}.parquet"
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
