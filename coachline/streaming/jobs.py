@@ -30,11 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from coachline.functions.columns import is_active_detail
-from coachline.operators import audit, lifecycle, reports
+from coachline.functions.columns import is_active_detail, money
+from coachline.operators import audit, lifecycle, replay, reports
 from coachline.operators.fold import IssueMachine, StatusMachine
-from coachline.operators.kpis import trip_net_revenue
+from coachline.operators.kpis import active_detail_tickets, trip_net_revenue
 from coachline.operators.requests import KINDS
+from coachline.plans.snapshots import fits_action
 from coachline.session import fresh_dir, tune, written
 from coachline.sources.schemas import ALL_SCHEMAS, READABLE
 from coachline.sources.tables import station
@@ -221,9 +222,53 @@ def read_target(spark: SparkSession, sink: str, target: str) -> DataFrame:
     return spark.read.schema(ALL_SCHEMAS["trip_requests"]).parquet(f"{sink}/{target}/*")
 
 
+# ---------------------------------------------------------------- requests of all kinds, after a replay
+
+
+def live_request_stream(t: Mapping[str, DataFrame], reqs: DataFrame, min_passengers: int = 15) -> DataFrame:
+    """Outcomes of new calls of all kinds, judged together in ``seq`` order per trip.
+
+    ``t`` has the tables as the replay of all earlier calls left them; they give each
+    trip's first state, so the stream goes on as if the replay had never ended.
+    """
+    states = written(replay.trip_states(t), "trip-states")
+    calls = replay.prepare_requests(states, reqs.filter("seq is not null").filter(F.col("kind").isin(KINDS)))
+    calls = calls.toDF(*[c.strip("_") for c in calls.columns])  # the processor is not given names that start with "_"
+    return calls.groupBy("trip_id").transformWithStateInPandas(
+        st.LiveRequests(replay.ReplayMachine(min_passengers)), st.LiveRequests.RESULT, "Append", "None"
+    )
+
+
 # ---------------------------------------------------------------- live KPIs
 
 
+def trip_sales_stream(changes: DataFrame, tickets: DataFrame) -> DataFrame:
+    """How the passengers and fares of trips change: a change takes its old row out and puts its new row in.
+
+    Changes may be redelivered at any time, so every ``seq`` is remembered.
+    Sums don't depend on the order of changes, nor on how batches cut them.
+    """
+    fitting = changes.filter("seq is not null").dropDuplicates(["seq"]).filter(F.coalesce(fits_action(), F.lit(False)))
+    images = F.array(F.struct(F.lit(-1).alias("sign"), F.col("before").alias("row")), F.struct(F.lit(1).alias("sign"), F.col("after").alias("row")))
+    rows = fitting.select(F.explode(images).alias("x")).select("x.sign", "x.row.*").filter(is_active_detail())
+    return (
+        rows.join(tickets.select("ticket_id", "trip_id", "price"), "ticket_id")
+        .groupBy("trip_id")
+        .agg(F.sum("sign").alias("passengers"), F.sum(F.col("sign") * F.col("price")).alias("fares"))
+    )
+
+
+def current_trip_sales(t: Mapping[str, DataFrame], changed: DataFrame) -> DataFrame:
+    """Passengers and fares of every trip with tickets: as stored at the start, and what changed since."""
+    held = active_detail_tickets(t).groupBy("trip_id").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("sum"))
+    trips = t["tickets"].select("trip_id").distinct()
+    none = F.lit(0)
+    return trips.join(held, "trip_id", "left").join(changed, "trip_id", "left").select(
+        "trip_id", (F.coalesce("n", none) + F.coalesce("passengers", none)).alias("passenger_count"),
+        money(F.coalesce("sum", none) + F.coalesce("fares", none)).alias("revenue"),
+    )
+
+
 def passenger_count_stream(details: DataFrame, tickets: DataFrame) -> DataFrame:
     kept = details.dropDuplicates(["booking_id", "ticket_id"]).filter(is_active_detail())
     return (
@@ -341,3 +386,26 @@ def stream_route_monthly_fares(
             "average_fare"
         ),
     )
+
+
+def stream_trip_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the changes of booking details as a stream and returns every trip's current sales."""
+    tune(spark)
+    sink, ck = _dirs(spark, "stream-sales")
+    t = station(spark, root)
+    changes = read_feed(spark, stream_glob(root, "detail_changes"), "detail_changes")
+    _run(upsert_sink(trip_sales_stream(changes, t["tickets"]), sink, ck))
+    return current_trip_sales(t, read_upserts(spark, sink, ["trip_id"]))
+
+
+def stream_live_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Replays the request log, then judges the request feed as a stream that starts where the log ends."""
+    tune(spark)
+    sink, ck = _dirs(spark, "stream-live")
+    t = station(spark, root)
+    outcomes = written(replay.replay_outcomes(t, t["trip_requests"]), "outcomes")
+    left = replay.after_refunds(t, written(replay.replay_refunds(t, outcomes), "new-refunds"))
+    left["trips"] = replay.replayed_trips(t, t["trip_requests"], outcomes)
+    feed = read_feed(spark, stream_glob(root, "request_feed"), "request_feed")
+    _run(append_sink(live_request_stream(left, feed), sink, ck))
+    return spark.read.schema(st.LiveRequests.RESULT).parquet(sink)

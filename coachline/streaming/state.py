@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from coachline.functions.workers import ship_with_job
 from coachline.operators.fold import IssueMachine, StatusMachine
@@ -125,3 +126,41 @@ def status_changes(min_passengers: int):
         yield out
 
     return judge
+
+
+class LiveRequests(StatefulProcessor):
+    """Judges calls of all kinds for each trip, from the state in which a batch replay left it.
+
+    The state is the trip's last ``seq``, status class and text, unsold seats, and
+    whether its bookings were refunded since.  A trip's first call brings the state to start from.
+    """
+
+    STATE = "last_seq long, status int, text string, seats long, refunded boolean"
+    RESULT = "seq long, kind string, trip_id long, accepted boolean, reason string, code int"
+
+    def __init__(self, machine):
+        self.machine = machine
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.trip = handle.getValueState("trip", self.STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        last, *state = self.trip.get() if self.trip.exists() else (None,)
+        calls = new_requests(rows, last)
+        if not len(calls):
+            return
+        names = [c.strip("_") for c in (*self.machine.columns, "reason", "code")]
+        columns = [calls[c].astype(object).where(calls[c].notna(), None) for c in names]
+        found = []
+        for *row, reason, code in zip(*columns):
+            state = tuple(state) or self.machine.begin(tuple(row))
+            if reason is None:
+                (_, _, reason, code, *_), state = self.machine.step(state, tuple(row))
+            found.append((reason is None, reason, code))
+        self.trip.update((int(calls["seq"].iloc[-1]), int(state[0]), state[1], int(state[2] or 0), bool(state[3])))
+        accepted, reasons, codes = zip(*found)
+        judged = calls[["seq", "kind", "trip_id"]].reset_index(drop=True)
+        yield judged.assign(accepted=accepted, reason=reasons, code=pd.array(codes, dtype="Int32"))
+
+    def close(self) -> None:
+        pass
