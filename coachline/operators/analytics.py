@@ -96,7 +96,8 @@ def terminal_reachability(trips: DataFrame) -> DataFrame:
     Semi-naive iteration: each round extends only the pairs that improved in
     the previous round by one edge, and keeps the per-pair minima of hops
     and distance.  It stops when no pair improves, which takes at most as
-    many rounds as there are terminals (edge lengths are not negative).
+    many rounds as there are terminals.  If pairs still improve then, negative
+    distances form a circle that gets shorter each time, and an error says so.
     Every round is checkpointed to the shared folder to cut lineage.
     """
     spark = trips.sparkSession
@@ -110,7 +111,8 @@ def terminal_reachability(trips: DataFrame) -> DataFrame:
     ).checkpoint()
     frontier = paths
     key = ["from_terminal", "to_terminal"]
-    while True:
+    terminals = edges.select("a").union(edges.select("b")).distinct().count()
+    for _ in range(terminals + 1):
         step = (
             frontier.join(edges, frontier["to_terminal"] == edges["a"])
             .select(
@@ -139,6 +141,8 @@ def terminal_reachability(trips: DataFrame) -> DataFrame:
         paths = merged.drop("_improved")
         if frontier.isEmpty():
             break
+    else:
+        raise ValueError("no shortest distances: trips with negative distances form a circle")
     return paths.select(*key, F.col("hops").cast("int").alias("hops"), "shortest_distance")
 
 

@@ -35,6 +35,8 @@ from coachline.session import written
 # Status classes of the status machine, by upper-cased text.
 PLANNING, SCHEDULED, END, CANCELLED, OTHER = 0, 1, 2, 3, 4
 STATUS_CLASSES = {"PLANNING": PLANNING, "SCHEDULED": SCHEDULED, "END": END, "CANCELLED": CANCELLED}
+#: Rows in a slice, which one task holds at once.
+SLICE_ROWS = 250_000
 KEEP = "\0keep"
 
 ship_with_job(__name__)
@@ -156,11 +158,12 @@ def fold_requests(rows: DataFrame, machine, slices: int | None = None) -> DataFr
     """Judge ``rows`` per trip in ``seq`` order: ``seq``, ``trip_id`` and the machine's result.
 
     ``rows`` has a trip and a unique ``seq`` in every row, and the machine's
-    columns.  The sorted slices are written first, so that every step sees the
-    same borders; there is one per shuffle partition unless ``slices`` says
-    otherwise.  What comes to Spark's driver is at most two transition tables per slice.
+    columns; they are read twice.  The sorted slices are written first, so that every step sees the
+    same borders.  There are as many as keep each at about ``SLICE_ROWS`` rows, one per shuffle
+    partition at least, unless ``slices`` says otherwise.  What comes to Spark's driver is at most two transition tables per slice.
     """
-    n = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or max(least, rows.count() // SLICE_ROWS + 1)
     kept = rows.select("trip_id", "seq", *machine.columns)
     sliced = written(kept.repartitionByRange(n, "trip_id", "seq").withColumn("_slice", F.spark_partition_id()), "slices")
     cut = sliced.groupBy("trip_id").agg(F.min("_slice").alias("a"), F.max("_slice").alias("b")).filter("a < b")

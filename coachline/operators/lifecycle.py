@@ -23,6 +23,7 @@ from coachline.operators.audit import AUDIT_ID_START, TRIP_COLUMNS, stamp_update
 from coachline.operators.ids import assign_ids, next_id_start
 from coachline.operators.kpis import active_detail_tickets, trip_net_revenue
 from coachline.operators.requests import requests_of
+from coachline.session import written
 
 # First ids of generated refunds and tickets, unless existing ids run higher.
 REFUND_ID_FLOOR = 10555
@@ -231,9 +232,8 @@ def judge_ticket_requests(
     Fixed rules (quantity, price, trip, Planning, bus) are column tests; only
     requests on a Planning trip with a bus go through the per-trip seat fold.
     """
-    x = prepare_ticket_requests(
-        t, requests_of(raw_requests, "issue", ["trip_id", "price", "quantity"])
-    )
+    reqs = requests_of(raw_requests, "issue", ["trip_id", "price", "quantity"])
+    x = written(prepare_ticket_requests(t, reqs), "ticket-requests")
     fixed = x.filter(~F.col("_foldable")).select(
         "seq",
         "trip_id",
@@ -395,7 +395,8 @@ def judge_status_changes(
     slices: int | None = None,
 ) -> DataFrame:
     """Outcomes of status change requests with ``old_status`` and ``settles``."""
-    x = prepare_status_requests(t, requests_of(raw_requests, "status", ["trip_id", "new_status"]))
+    reqs = requests_of(raw_requests, "status", ["trip_id", "new_status"])
+    x = written(prepare_status_requests(t, reqs, trip_pax(t, reqs.select("trip_id").distinct())), "status-requests")
     fixed = x.filter(~F.col("_foldable")).select(
         "seq",
         "trip_id",

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coachline.operators import history, replay, reports
+from coachline.operators.analytics import terminal_reachability
 from coachline.plans import nightly, snapshots, trip_months
 from coachline.plans import queries as q
 from coachline.session import fresh_dir
@@ -156,3 +157,19 @@ def test_report_files_are_in_reading_order(spark, sf0001, parts):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     text = "".join(open(f"{path}/{f.file_name}").read() for f in sorted(files, key=lambda f: f.file_name))
     assert text.splitlines() == [r.line for r in lines.orderBy("line_no").collect()]
+
+
+def test_negative_circles_are_an_error(spark):
+    day = dt.datetime(2025, 1, 1)
+    rows = [(k, day, a, b, Decimal(d), 1, "End", 1) for k, (a, b, d) in enumerate([("A", "B", 5), ("B", "C", -9), ("C", "A", 1), ("X", "A", 2)])]
+    with pytest.raises(ValueError):
+        terminal_reachability(spark.createDataFrame(rows, TRIPS))
+
+
+def test_an_update_may_not_rename_a_trip(spark, sf0001):
+    t = station(spark, sf0001)
+    one, other = (tuple(r) for r in t["trips"].orderBy("trip_id").limit(2).collect())
+    change = (1, dt.datetime(2025, 1, 1), "UPDATE", "u", one, (other[0], *one[1:]))
+    found = replay.upsert_trips(t, spark.createDataFrame([change], t["trip_changes"].schema))
+    assert [r.reason for r in found["outcomes"].collect()] == ["KEY_CHANGED"]
+    assert rows_of(found["trips"]) == rows_of(t["trips"])
