@@ -334,6 +334,16 @@ def document_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that repeat one with a smaller id, with all their columns."""
-    found = near_duplicates(docs)
-    return docs.join(found.filter("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, that with the smallest id, with all its columns.
+
+    Rows are told apart by number, so repeated rows leave one, and different
+    texts under one id are judged each for itself.  Rows without an id come last in their group.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    several = found.filter("component_id <> _row").select("component_id").distinct()
+    members = found.join(several, "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    stay = members.groupBy("component_id").agg(first.alias("_row"))
+    leave = members.join(stay, ["component_id", "_row"], "left_anti")
+    return rows.join(leave, "_row", "left_anti").select(*docs.columns)

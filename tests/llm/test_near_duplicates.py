@@ -73,6 +73,13 @@ def test_one_of_each_keeps_columns_and_the_smallest_id(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 4, 5]
 
 
+def test_one_of_each_tells_rows_with_one_id_apart(spark):
+    text, other = "a b c d e f", "u v w x y z"
+    rows = [(1, text), (1, text), (5, text), (5, other), (7, other), (None, other), (None, "alone"), (9, None), (9, None)]
+    kept = nd.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, text), (5, other), (None, "alone"), (9, None), (9, None)], key=str)
+
+
 def test_no_documents(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
