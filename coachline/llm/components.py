@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from coachline.session import written
 
+#: Edges that any node may bring to one task.
+FEW = 1000
+
 
 def components(edges: DataFrame) -> DataFrame:
     """For edges (``a``, ``b``), each node with its component's smallest node: (``node``, ``root``).
@@ -17,6 +20,7 @@ def components(edges: DataFrame) -> DataFrame:
     to one star per component in a number of rounds that grows with the
     logarithm of its size.  Each round is written, so lineage stays short.
     """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     now = edges.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     before = None
     while True:
@@ -27,16 +31,32 @@ def components(edges: DataFrame) -> DataFrame:
                 now.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
             )
         before = mark
-        now = smaller(larger(now)).distinct()
+        many = max(FEW, 2 * mark[0] // parts)
+        now = smaller(larger(now, many), many).distinct()
+
+
+def with_least(edges: DataFrame, least: DataFrame, many: int) -> DataFrame:
+    """Each edge with ``m``, the least node that its ``u`` is tied to.
+
+    Hubs are nodes with over ``many`` edges.  There are at most as many as
+    shuffle partitions, so every task gets their ``m``, and their edges are
+    spread by both ends instead of meeting in one task.
+    """
+    hubs = least.filter(F.col("n") > many).select("u", F.col("m").alias("hub"))
+    dealt = edges.join(F.broadcast(hubs), "u", "left").withColumn(
+        "key", F.when(F.col("hub").isNull(), F.xxhash64("u")).otherwise(F.xxhash64("u", "v"))
+    )
+    met = dealt.join(least.select("u", "m", F.xxhash64("u").alias("key")), ["u", "key"], "left")
+    return met.select("u", "v", F.coalesce("hub", "m").alias("m"))
 
 
-def larger(edges: DataFrame) -> DataFrame:
+def larger(edges: DataFrame, many: int) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+    return with_least(both, least, many).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
-def smaller(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    others = edges.join(least, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+def smaller(edges: DataFrame, many: int) -> DataFrame:
+    least = edges.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    others = with_least(edges, least, many).filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return others.unionByName(least.select("u", F.col("m").alias("v")))

@@ -323,9 +323,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     least = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     linked = linked.join(least, "root").select("set", "component_id")
     known = classes.join(linked, "set", "left").select("set", F.coalesce("component_id", "first").alias("component_id"))
-    return sets.join(known, "set", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    # Texts without words all have the same empty set; they stay out of the join on it.
+    found = sets.filter("n > 0").join(known, "set").select("doc_id", "n", F.coalesce("component_id", "doc_id").alias("component_id"))
+    alone = sets.filter("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
+    return found.unionByName(alone).withColumnRenamed("n", "n_shingles")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

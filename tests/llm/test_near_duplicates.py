@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from coachline.llm import components as graph
 from coachline.llm import near_duplicates as nd
 from coachline.llm.components import components
 
@@ -88,3 +89,19 @@ def test_components_of_a_long_chain(spark):
     chain = [(k, k + 1) for k in range(200)] + [(500, 501), (7, 7)]
     got = {r.node: r.root for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert got == {k: 0 for k in range(201)} | {500: 500, 501: 500}
+
+
+def test_hubs_are_spread_with_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(graph, "FEW", 3)
+    rnd = random.Random(4)
+    edges = [(0, k) for k in range(1, 300)] + [(k, 999) for k in range(400, 700)] + [(0, 0), (299, 350), (350, 360)]
+    edges += [(rnd.randrange(2000, 2400), rnd.randrange(2000, 2400)) for _ in range(150)]
+    root = {k: k for e in edges for k in e if e[0] != e[1]}
+    for _ in root:
+        before = dict(root)
+        for a, b in edges:
+            if a != b:
+                root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    assert {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()} == root
