@@ -32,7 +32,8 @@ from coachline.session import fresh_dir, written
 ship_with_job(__name__)
 
 END = "\r\n\r\n"
-RECORDS_PER_FILE = 5000
+#: Mean size of an archive. A task that reads archives holds one at a time.
+ARCHIVE_BYTES = 64 << 20
 LINES_PER_BLOCK = 3000
 CAPTURE = (
     "key string, url string, page_id long, record_type string, payload_bytes long, payload_digest string, "
@@ -55,10 +56,9 @@ def url_key(url: Column) -> Column:
     return F.when(url.rlike(parts), F.concat(host, F.regexp_extract(url, parts, 2), F.lit(")"), F.regexp_extract(url, parts, 3))).otherwise(url)
 
 
-def repeated_payloads(pages: DataFrame, least_bytes: int) -> DataFrame:
+def repeated_payloads(payloads: DataFrame, least_bytes: int) -> DataFrame:
     """Pages whose payload also belongs to a page with a smaller id: (``page_id``, ``refers_to``)."""
-    known = pages.select("page_id", base32_sha1(F.col("html")).alias("digest"), F.octet_length("html").alias("bytes"))
-    known = known.filter(F.col("bytes") >= least_bytes)
+    known = payloads.filter(F.col("bytes") >= least_bytes)
     first = known.groupBy("digest", "bytes").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
     found = known.join(first.filter("n > 1"), ["digest", "bytes"]).filter("page_id <> refers_to")
     return found.select("page_id", "refers_to")
@@ -68,11 +68,18 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", least_b
     """Write one record per page (``page_id``, ``url``, ``html``) and return the archives' folder.
 
     Page ids are unique.  A null page is an empty payload; a null url has no
-    address line.  ``date`` is the capture time that all records carry.
-    Payloads under ``least_bytes`` are always stored in full.
+    address line; a page without an id is stored in full.  ``date`` is the
+    capture time that all records carry.  Payloads under ``least_bytes`` are
+    always stored in full.  Pages are dealt to as many archives as their bytes
+    need, whatever the size of a page.
     """
+    spark = pages.sparkSession
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    repeats = written(repeated_payloads(pages, least_bytes), "revisits")
+    payloads = pages.select("page_id", base32_sha1(F.col("html")).alias("digest"), F.octet_length("html").cast("long").alias("bytes"))
+    payloads = written(payloads, "payloads")
+    repeats = written(repeated_payloads(payloads, least_bytes), "revisits")
+    total = payloads.agg(F.sum("bytes")).first()[0] or 0
+    archives = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // ARCHIVE_BYTES + 1)
     size = F.octet_length("html")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "), size, F.lit(END))
     again = F.col("refers_to").isNotNull()
@@ -80,7 +87,7 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", least_b
         "\r\n",
         F.lit("WARC/1.1"),
         F.when(again, "WARC-Type: revisit").otherwise("WARC-Type: response"),
-        F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.col("page_id"), F.lit(">")),
+        F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), F.translate(F.regexp_replace("url", r"[\r\n]+", "%0A"), "\0", "")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), base32_sha1(F.col("html"))),
@@ -89,10 +96,10 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", least_b
         F.lit("Content-Type: application/http;msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("http") + F.when(again, 0).otherwise(size)),
     )
-    records = pages.join(repeats, "page_id", "left").withColumn("http", http)
-    folder = fresh_dir(pages.sparkSession, "warc")
+    records = pages.repartition(archives, "page_id").join(repeats, "page_id", "left").withColumn("http", http)
+    folder = fresh_dir(spark, "warc")
     text = F.concat(lines, F.lit(END), F.col("http"), F.when(again, "").otherwise(F.col("html")))
-    records.select(text.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    records.select(text.alias("value")).write.option("lineSep", END).text(folder)
     return folder
 
 
@@ -112,7 +119,7 @@ def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes, int, int]]:
 
 
 def page_of(urn: str | None) -> int | None:
-    return int(urn[len("<urn:page:") : -1]) if urn else None
+    return int(urn[len("<urn:page:") : -1]) if urn and urn != "<urn:page:>" else None
 
 
 def describe(archives: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +204,7 @@ class CaptureIndex:
             lines = open_block(bytes(self.blocks.filter(F.col("block") == entry.block).first().data))
             keys = [line[0] for line in lines]
             out += [dict(zip(FIELDS, line)) for line in lines[bisect_left(keys, key) : bisect_right(keys, key)]]
-        return sorted(out, key=lambda c: c["page_id"])
+        return sorted(out, key=lambda c: (c["page_id"] is None, c["page_id"]))
 
     def payload(self, capture: dict) -> str:
         """A response's HTML, by a read of its own bytes in the archive."""

@@ -54,6 +54,21 @@ def test_lookup_reads_the_page(spark, monkeypatch):
     assert index.lookup("http://example.net/") == []
 
 
+def test_archives_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(archives, "ARCHIVE_BYTES", 100_000)
+    pages = spark.range(400).selectExpr("id AS page_id", "'http://example.org/' AS url", "repeat(cast(id AS string), 4000) AS html")
+    folder = archives.write_archives(pages)
+    sizes = [r.length for r in spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("length").collect()]
+    assert sum(sizes) > 4_000_000 and max(sizes) < 500_000
+    assert archives.captures(spark, folder).filter("record_type = 'response'").count() == 400
+
+
+def test_pages_without_an_id_are_stored_in_full(spark):
+    pages = spark.createDataFrame([(None, "http://example.org/", "a"), (None, "http://example.org/", "a"), (1, "http://example.org/", "a")], SCHEMA)
+    index = archives.CaptureIndex(archives.captures(spark, archives.write_archives(pages)))
+    assert [(c["page_id"], c["record_type"]) for c in index.lookup("http://example.org/")] == [(1, "response"), (None, "response"), (None, "response")]
+
+
 def test_no_pages(spark):
     folder = archives.write_archives(spark.createDataFrame([], SCHEMA))
     assert archives.CaptureIndex(archives.captures(spark, folder)).captures().collect() == []
