@@ -32,8 +32,10 @@ from coachline.session import fresh_dir, written
 ship_with_job(__name__)
 
 END = "\r\n\r\n"
-#: Mean size of an archive. A task that reads archives holds one at a time.
-ARCHIVE_BYTES = 64 << 20
+#: Payload bytes in an archive, at most. A task that reads archives holds one at a time.
+ARCHIVE_BYTES = 128 << 20
+#: Pages over this many times the mean size are dealt to archives of their own.
+OUTSIZED = 4
 LINES_PER_BLOCK = 3000
 CAPTURE = (
     "key string, url string, page_id long, record_type string, payload_bytes long, payload_digest string, "
@@ -70,16 +72,17 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", least_b
     Page ids are unique.  A null page is an empty payload; a null url has no
     address line; a page without an id is stored in full.  ``date`` is the
     capture time that all records carry.  Payloads under ``least_bytes`` are
-    always stored in full.  Pages are dealt to as many archives as their bytes
-    need, whatever the size of a page.
+    always stored in full.
+
+    An archive closes after as many pages as fit whatever their sizes, so pages
+    stay in the task that read them.  Outsized ones would make that number
+    small; they are dealt to archives by their bytes instead.
     """
     spark = pages.sparkSession
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     payloads = pages.select("page_id", base32_sha1(F.col("html")).alias("digest"), F.octet_length("html").cast("long").alias("bytes"))
     payloads = written(payloads, "payloads")
     repeats = written(repeated_payloads(payloads, least_bytes), "revisits")
-    total = payloads.agg(F.sum("bytes")).first()[0] or 0
-    archives = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // ARCHIVE_BYTES + 1)
     size = F.octet_length("html")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "), size, F.lit(END))
     again = F.col("refers_to").isNotNull()
@@ -96,10 +99,18 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", least_b
         F.lit("Content-Type: application/http;msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("http") + F.when(again, 0).otherwise(size)),
     )
-    records = pages.repartition(archives, "page_id").join(repeats, "page_id", "left").withColumn("http", http)
-    folder = fresh_dir(spark, "warc")
     text = F.concat(lines, F.lit(END), F.col("http"), F.when(again, "").otherwise(F.col("html")))
-    records.select(text.alias("value")).write.option("lineSep", END).text(folder)
+    folder = fresh_dir(spark, "warc")
+
+    def write(some: DataFrame, most: int) -> None:
+        records = some.join(repeats, "page_id", "left").withColumn("http", http).select(text.alias("value"))
+        records.write.mode("append").option("lineSep", END).option("maxRecordsPerFile", most).text(folder)
+
+    largest = max(1, OUTSIZED * int(payloads.agg(F.avg("bytes")).first()[0] or 0))
+    write(pages.filter(size <= largest), max(1, ARCHIVE_BYTES // largest))
+    outsized = payloads.filter(F.col("bytes") > largest).agg(F.sum("bytes")).first()[0]
+    if outsized:
+        write(pages.filter(size > largest).repartition(2 * outsized // ARCHIVE_BYTES + 1, "page_id"), 0)
     return folder
 
 

@@ -56,10 +56,12 @@ def test_lookup_reads_the_page(spark, monkeypatch):
 
 def test_archives_grow_in_number_not_in_size(spark, monkeypatch):
     monkeypatch.setattr(archives, "ARCHIVE_BYTES", 100_000)
-    pages = spark.range(400).selectExpr("id AS page_id", "'http://example.org/' AS url", "repeat(cast(id AS string), 4000) AS html")
+    pages = spark.range(400).selectExpr(
+        "id AS page_id", "'http://example.org/' AS url", "repeat(cast(id AS string), if(id % 40 = 0, 10000, 1000)) AS html"
+    )
     folder = archives.write_archives(pages)
     sizes = [r.length for r in spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("length").collect()]
-    assert sum(sizes) > 4_000_000 and max(sizes) < 500_000
+    assert sum(sizes) > 1_000_000 and max(sizes) < 200_000
     assert archives.captures(spark, folder).filter("record_type = 'response'").count() == 400
 
 
