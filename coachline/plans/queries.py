@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.operators import audit, bookings, history, ids, kpis, lifecycle, quality, replay, reports, requests
-from coachline.plans import nightly, snapshots, trip_months
+from coachline.plans import nightly, snapshots, ticket_buckets, trip_months
 from coachline.session import fresh_dir, tune, written
 from coachline.sources.tables import read_table, station
 
@@ -405,6 +405,14 @@ def booking_curves(spark: SparkSession, root: str) -> DataFrame:
     return bookings.booking_curves(_t(spark, root))
 
 
+def resold_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Store tickets and booking details in buckets by ticket, and list the tickets that were sold more than once."""
+    folder, buckets = fresh_dir(spark, "ticket-buckets"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ticket_buckets.store_buckets(_t(spark, root), folder, buckets)
+    t = ticket_buckets.open_buckets(spark, folder, buckets)
+    return ticket_buckets.resold_tickets(t["tickets"], t["booking_details"])
+
+
 def load_new_sales(spark: SparkSession, root: str) -> DataFrame:
     """Add the agencies' landed sales to the booking details in a fresh snapshot; returns each with its outcome."""
     t = _t(spark, root)

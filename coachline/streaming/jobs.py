@@ -8,7 +8,7 @@ so a restart resumes where it stopped without lost or repeated output:
 * running aggregates go through ``foreachBatch`` in update mode: each batch
   writes the groups it changed into its own ``epoch=<id>`` folder, replayed
   batches overwrite their folder, and a reader takes each group's row from
-  the latest epoch.
+  the latest epoch. Older epochs are gathered from time to time.
 
 Requests of one trip are judged in ``seq`` order with per-trip state that
 never expires.  The request log grows in that order, so a ``seq`` that is not
@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -42,6 +43,8 @@ from coachline.sources.tables import station
 from coachline.streaming import state as st
 
 TARGETS = [*KINDS, "quarantine"]
+#: Batches of a running aggregate after which its latest rows are gathered.
+COMPACT_EVERY = 50
 CANCEL_SCHEMA = "seq long, trip_id long, accepted boolean, reason string, code int"
 ISSUE_SCHEMA = f"seq long, trip_id long, {IssueMachine.result}"
 STATUS_SCHEMA = f"seq long, trip_id long, {StatusMachine.result}"
@@ -75,24 +78,44 @@ def append_sink(df: DataFrame, sink: str, checkpoint: str, available_now: bool =
     return writer.start(sink)
 
 
-def upsert_sink(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Update-mode aggregate: each batch's changed groups land in ``sink/epoch=<id>``."""
+def upsert_sink(df: DataFrame, sink: str, checkpoint: str, key: list[str], available_now: bool = True):
+    """Update-mode aggregate: each batch's changed groups land in ``sink/rows/epoch=<id>``.
+
+    Every ``COMPACT_EVERY`` batches the latest rows of all groups are also
+    written together, so that readers need not open older epochs.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
+        batch.write.mode("overwrite").parquet(f"{sink}/rows/epoch={epoch_id}")
+        if (epoch_id + 1) % COMPACT_EVERY == 0:
+            spark = batch.sparkSession
+            latest_rows(spark, sink, key, epoch_id).write.mode("overwrite").parquet(f"{sink}/totals/epoch={epoch_id}")
+            done = spark.range(1).select(F.lit(epoch_id).cast("long").alias("upto"))
+            done.write.mode("overwrite").parquet(f"{sink}/done/at={epoch_id}")
 
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.foreachBatch(write).start()
 
 
-def read_upserts(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
-    """The latest row of each group from an :func:`upsert_sink` folder."""
-    rows = spark.read.parquet(sink)
+def compacted_upto(spark: SparkSession, sink: str, before: int) -> int | None:
+    """The newest epoch under ``before`` whose totals are complete."""
+    try:
+        done = spark.read.schema("upto long").parquet(f"{sink}/done")
+    except AnalysisException:
+        return None
+    return done.filter(F.col("upto") < before).agg(F.max("upto")).first()[0]
+
+
+def latest_rows(spark: SparkSession, sink: str, key: list[str], last: int = 1 << 62) -> DataFrame:
+    """Each group's newest row up to epoch ``last``, from the newest totals before it and the epochs since."""
+    rows = spark.read.parquet(f"{sink}/rows").filter(F.col("epoch") <= last)
+    upto = compacted_upto(spark, sink, last)
+    if upto is not None:
+        totals = spark.read.parquet(f"{sink}/totals").filter(F.col("epoch") == upto)
+        rows = rows.filter(F.col("epoch") > upto).unionByName(totals)
     values = [c for c in rows.columns if c not in key and c != "epoch"]
-    latest = rows.groupBy(*key).agg(
-        F.max_by(F.struct(*values), F.col("epoch")).alias("_v")
-    )
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
     return latest.select(*key, *[F.col("_v")[c].alias(c) for c in values])
 
 
@@ -346,8 +369,8 @@ def stream_settled_bus_distance(spark: SparkSession, root: str) -> DataFrame:
     outcomes = _status_outcomes(spark, root)
     sink, ck = _dirs(spark, "stream-distance")
     t = station(spark, root)
-    _run(upsert_sink(settled_distance_stream(t, _outcome_feed(spark, outcomes)), sink, ck))
-    return read_upserts(spark, sink, ["bus_id"])
+    _run(upsert_sink(settled_distance_stream(t, _outcome_feed(spark, outcomes)), sink, ck, ["bus_id"]))
+    return latest_rows(spark, sink, ["bus_id"])
 
 
 def stream_settled_company_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -356,8 +379,8 @@ def stream_settled_company_revenue(spark: SparkSession, root: str) -> DataFrame:
     sink, ck = _dirs(spark, "stream-revenue")
     t = station(spark, root)
     net = written(trip_net_revenue(t), "net-revenue")
-    _run(upsert_sink(settled_revenue_stream(t, _outcome_feed(spark, outcomes), net), sink, ck))
-    return read_upserts(spark, sink, ["company_id"])
+    _run(upsert_sink(settled_revenue_stream(t, _outcome_feed(spark, outcomes), net), sink, ck, ["company_id"]))
+    return latest_rows(spark, sink, ["company_id"])
 
 
 def stream_trip_passenger_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -365,8 +388,8 @@ def stream_trip_passenger_counts(spark: SparkSession, root: str) -> DataFrame:
     sink, ck = _dirs(spark, "stream-pax")
     t = station(spark, root)
     details = read_feed(spark, stream_glob(root, "booking_details"), "booking_details")
-    _run(upsert_sink(passenger_count_stream(details, t["tickets"]), sink, ck))
-    return read_upserts(spark, sink, ["trip_id"])
+    _run(upsert_sink(passenger_count_stream(details, t["tickets"]), sink, ck, ["trip_id"]))
+    return latest_rows(spark, sink, ["trip_id"])
 
 
 def stream_route_monthly_fares(
@@ -376,9 +399,9 @@ def stream_route_monthly_fares(
     sink, ck = _dirs(spark, "stream-fares")
     t = station(spark, root)
     tickets = read_feed(spark, stream_glob(root, "tickets"), "tickets")
-    _run(upsert_sink(route_fare_stream(tickets, t["trips"], start, end), sink, ck))
     key = ["start_terminal", "end_terminal", "year", "month"]
-    sums = read_upserts(spark, sink, key)
+    _run(upsert_sink(route_fare_stream(tickets, t["trips"], start, end), sink, ck, key))
+    sums = latest_rows(spark, sink, key)
     return sums.select(
         *key,
         F.col("ticket_count").cast("bigint").alias("ticket_count"),
@@ -394,8 +417,8 @@ def stream_trip_sales(spark: SparkSession, root: str) -> DataFrame:
     sink, ck = _dirs(spark, "stream-sales")
     t = station(spark, root)
     changes = read_feed(spark, stream_glob(root, "detail_changes"), "detail_changes")
-    _run(upsert_sink(trip_sales_stream(changes, t["tickets"]), sink, ck))
-    return current_trip_sales(t, read_upserts(spark, sink, ["trip_id"]))
+    _run(upsert_sink(trip_sales_stream(changes, t["tickets"]), sink, ck, ["trip_id"]))
+    return current_trip_sales(t, latest_rows(spark, sink, ["trip_id"]))
 
 
 def stream_live_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coachline.operators import history, replay, reports
 from coachline.operators.analytics import terminal_reachability
-from coachline.plans import nightly, snapshots, trip_months
+from coachline.plans import nightly, snapshots, ticket_buckets, trip_months
 from coachline.plans import queries as q
 from coachline.session import fresh_dir
 from coachline.sources import station
@@ -173,3 +173,38 @@ def test_an_update_may_not_rename_a_trip(spark, sf0001):
     found = replay.upsert_trips(t, spark.createDataFrame([change], t["trip_changes"].schema))
     assert [r.reason for r in found["outcomes"].collect()] == ["KEY_CHANGED"]
     assert rows_of(found["trips"]) == rows_of(t["trips"])
+
+
+def test_bucketed_tables_meet_without_a_shuffle(spark, sf0001, monkeypatch):
+    t, folder = station(spark, sf0001), fresh_dir(spark, "ticket-buckets")
+    ticket_buckets.store_buckets(t, folder, 5)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = ticket_buckets.open_buckets(spark, folder, 5)
+        found = ticket_buckets.resold_tickets(stored["tickets"], stored["booking_details"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = found.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert rows > 0
+    assert stored["booking_details"].count() == t["booking_details"].select("booking_id", "ticket_id").distinct().count()
+
+
+def test_running_totals_are_gathered(spark, monkeypatch):
+    """With totals gathered every second batch, each group still shows its newest row, now and as of an older batch."""
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    feed, sink, checkpoint = (fresh_dir(spark, name) for name in ("feed", "totals", "checkpoint"))
+    want, past = defaultdict(int), []
+    for batch in range(5):
+        rows = [(k, batch + k) for k in range(batch, batch + 3)]
+        for k, n in rows:
+            want[k] += n
+        spark.createDataFrame(rows, "k long, n long").coalesce(1).write.mode("append").parquet(feed)
+        sums = spark.readStream.schema("k long, n long").parquet(feed).groupBy("k").agg(F.sum("n").alias("n"))
+        jobs._run(jobs.upsert_sink(sums, sink, checkpoint, ["k"]))
+        assert {r.k: r.n for r in jobs.latest_rows(spark, sink, ["k"]).collect()} == want
+        past.append(dict(want))
+    assert jobs.compacted_upto(spark, sink, 1 << 62) == 3
+    assert {r.k: r.n for r in jobs.latest_rows(spark, sink, ["k"], 3).collect()} == past[3]
