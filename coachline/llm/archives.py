@@ -110,7 +110,8 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", least_b
     write(pages.filter(size <= largest), max(1, ARCHIVE_BYTES // largest))
     outsized = payloads.filter(F.col("bytes") > largest).agg(F.sum("bytes")).first()[0]
     if outsized:
-        write(pages.filter(size > largest).repartition(2 * outsized // ARCHIVE_BYTES + 1, "page_id"), 0)
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        write(pages.filter(size > largest).repartition(max(parts, 2 * outsized // ARCHIVE_BYTES), "page_id"), 0)
     return folder
 
 
