@@ -5,7 +5,6 @@ import re
 
 import pytest
 
-from coachline.llm import components as graph
 from coachline.llm import near_duplicates as nd
 from coachline.llm.components import components
 
@@ -91,8 +90,7 @@ def test_components_of_a_long_chain(spark):
     assert got == {k: 0 for k in range(201)} | {500: 500, 501: 500}
 
 
-def test_hubs_are_spread_with_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(graph, "FEW", 3)
+def test_components_with_hubs(spark):
     rnd = random.Random(4)
     edges = [(0, k) for k in range(1, 300)] + [(k, 999) for k in range(400, 700)] + [(0, 0), (299, 350), (350, 360)]
     edges += [(rnd.randrange(2000, 2400), rnd.randrange(2000, 2400)) for _ in range(150)]
