@@ -45,8 +45,9 @@ from coachline.streaming import state as st
 TARGETS = [*KINDS, "quarantine"]
 #: Batches of a running aggregate after which its latest rows are gathered.
 COMPACT_EVERY = 50
-CANCEL_SCHEMA = "seq long, trip_id long, accepted boolean, reason string, code int"
-ISSUE_SCHEMA = f"seq long, trip_id long, {IssueMachine.result}"
+#: Groups of trips in a stream that judges requests; a checkpoint can only be resumed with the same number.
+BUCKETS = 512
+LIVE_COLUMNS = ["seq", "kind", "trip_id", "accepted", "reason", "code"]
 STATUS_SCHEMA = f"seq long, trip_id long, {StatusMachine.result}"
 
 
@@ -139,6 +140,18 @@ def trip_audit_stream(changes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- request rules
 
 
+def judged_stream(reqs: DataFrame, machine, fixed: list[str] | None = None) -> DataFrame:
+    """Requests judged in ``seq`` order per trip: ``seq``, ``trip_id`` and the machine's result.
+
+    See :func:`coachline.streaming.state.bucket_judge`.  Requests that name no trip are dealt by ``seq``.
+    """
+    by_trip, by_seq = (F.pmod(F.xxhash64(c), F.lit(BUCKETS)) for c in ("trip_id", "seq"))
+    bucket = F.when(F.col("trip_id").isNotNull(), by_trip).otherwise(-1 - by_seq)
+    return reqs.filter("seq is not null").withColumn("_bucket", bucket).groupBy("_bucket").applyInPandasWithState(
+        st.bucket_judge(machine, fixed), f"seq long, trip_id long, {machine.result}", st.STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def cancellation_stream(t: Mapping[str, DataFrame], reqs: DataFrame) -> DataFrame:
     trips = t["trips"].select("trip_id", F.col("trip_status").alias("_status")).withColumn(
         "_found", F.lit(True)
@@ -149,22 +162,15 @@ def cancellation_stream(t: Mapping[str, DataFrame], reqs: DataFrame) -> DataFram
         .join(trips, "trip_id", "left")
         .withColumn("_found", F.coalesce("_found", F.lit(False)))
     )
-    return x.groupBy("trip_id").applyInPandasWithState(
-        st.cancellations, CANCEL_SCHEMA, "last_seq long, status string", "append", GroupStateTimeout.NoTimeout
-    )
+    return judged_stream(x, st.CancelMachine())
 
 
 def ticket_issue_stream(t: Mapping[str, DataFrame], reqs: DataFrame) -> DataFrame:
     x = lifecycle.prepare_ticket_requests(
         t, reqs.filter(F.col("kind") == "issue")
     )
-    return x.groupBy("trip_id").applyInPandasWithState(
-        st.ticket_issues,
-        ISSUE_SCHEMA,
-        "last_seq long, seats long",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    x = x.withColumns({"_fixed": ~F.col("_foldable"), "_no": F.lit(False)})
+    return judged_stream(x, IssueMachine(), ["_no", "_sreason", "_scode", "_s0"])
 
 
 def status_change_stream(
@@ -172,13 +178,8 @@ def status_change_stream(
 ) -> DataFrame:
     pax = written(lifecycle.trip_pax(t), "passengers")
     x = lifecycle.prepare_status_requests(t, reqs.filter(F.col("kind") == "status"), pax)
-    return x.groupBy("trip_id").applyInPandasWithState(
-        st.status_changes(min_passengers),
-        STATUS_SCHEMA,
-        "last_seq long, cat long, text string",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    x = x.withColumns({"_fixed": ~F.col("_foldable"), "_no": F.lit(False)})
+    return judged_stream(x, StatusMachine(min_passengers), ["_no", "_freason", "_fcode", "_st_text", "_no"])
 
 
 def settled_distance_stream(t: Mapping[str, DataFrame], outcomes: DataFrame) -> DataFrame:
@@ -256,10 +257,9 @@ def live_request_stream(t: Mapping[str, DataFrame], reqs: DataFrame, min_passeng
     """
     states = written(replay.trip_states(t), "trip-states")
     calls = replay.prepare_requests(states, reqs.filter("seq is not null").filter(F.col("kind").isin(KINDS)))
-    calls = calls.toDF(*[c.strip("_") for c in calls.columns])  # the processor is not given names that start with "_"
-    return calls.groupBy("trip_id").transformWithStateInPandas(
-        st.LiveRequests(replay.ReplayMachine(min_passengers)), st.LiveRequests.RESULT, "Append", "None"
-    )
+    calls = calls.withColumns({"_fixed": F.col("reason").isNotNull(), "_no": F.lit(False)})
+    fixed = ["kind", "_no", "reason", "code", "trip_status", "_seats", "_no"]
+    return judged_stream(calls, replay.ReplayMachine(min_passengers), fixed).select(*LIVE_COLUMNS)
 
 
 # ---------------------------------------------------------------- live KPIs
@@ -431,4 +431,4 @@ def stream_live_requests(spark: SparkSession, root: str) -> DataFrame:
     left["trips"] = replay.replayed_trips(t, t["trip_requests"], outcomes)
     feed = read_feed(spark, stream_glob(root, "request_feed"), "request_feed")
     _run(append_sink(live_request_stream(left, feed), sink, ck))
-    return spark.read.schema(st.LiveRequests.RESULT).parquet(sink)
+    return spark.read.parquet(sink)

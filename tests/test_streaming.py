@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from coachline.operators import audit, kpis, lifecycle, reports
+from coachline.operators.fold import IssueMachine
 from coachline.sources import station
-from coachline.streaming import jobs
+from coachline.streaming import jobs, state
 
 PARTS = 3
 
@@ -144,3 +146,28 @@ def test_static_inputs_are_computed_once(spark, feed):
     t, folder = feed
     plan = jobs.status_change_stream(t, jobs.read_feed(spark, f"{folder}/*", "trip_requests"))._jdf.queryExecution().analyzed().toString()
     assert "booking_id" not in plan
+
+
+class KeptState:
+    """Holds a group's state between calls, as a stream does."""
+
+    exists, get = False, None
+
+    def update(self, new):
+        self.exists, self.get = True, new
+
+
+def test_one_call_judges_many_trips_and_remembers_each():
+    judge = state.bucket_judge(IssueMachine(), ["_no", "_sreason", "_scode", "_s0"])
+    kept = KeptState()
+
+    def outcomes(*calls):
+        rows = pd.DataFrame(calls, columns=["seq", "trip_id", "quantity"]).assign(
+            _sreason=None, _scode=float("nan"), _s0=0, _cap=10, _fixed=False, _no=False
+        )
+        chunks = [rows.iloc[:2], rows.iloc[2:]]
+        return [(r.seq, r.trip_id, r.accepted, r.seats_before) for out in judge((0,), iter(chunks), kept) for r in out.itertuples()]
+
+    assert outcomes((3, 1, 6), (1, 1, 6), (2, 2, 9), (1, 1, 6)) == [(1, 1, True, 0), (3, 1, False, 6), (2, 2, True, 0)]
+    assert outcomes((2, 2, 9), (5, 2, 1), (4, 1, 4)) == [(4, 1, True, 6), (5, 2, True, 9)]
+    assert outcomes((4, 1, 4), (5, 2, 1)) == []
