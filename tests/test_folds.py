@@ -7,10 +7,11 @@ from collections import Counter
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from coachline.operators import lifecycle
+from coachline.operators import fold, lifecycle
 from coachline.plans import queries
 from coachline.sources import station
 from coachline.sources.schemas import ALL_SCHEMAS
@@ -243,3 +244,31 @@ def test_outcome_summary_counts_every_request(spark, data_dir):
     want += Counter(("cancel", r.reason or "ACCEPTED") for r in lifecycle.judge_cancellations(t, t["trip_requests"]).collect())
     got = {(r.kind, r.outcome): r.request_count for r in queries.request_outcome_summary(spark, root).collect()}
     assert got == want
+
+
+class CountingMachine(fold.IssueMachine):
+    steps = 0
+
+    def step(self, state, row):
+        self.steps += 1
+        return super().step(state, row)
+
+
+def test_repeated_rows_of_a_busy_trip_are_worked_out_once():
+    n, machine = 5000, CountingMachine()
+    rows = pa.table({
+        "trip_id": [1] * n, "_slice": pa.array([0] * n, pa.int32()), "seq": range(n), "quantity": [50] * n,
+        "_sreason": pa.nulls(n, pa.string()), "_scode": pa.nulls(n, pa.int32()), "_s0": [0] * n, "_cap": [40] * n,
+    })
+    known = fold.literal(fold.transitions(machine)(rows)["known"][0].as_py())
+    assert known["ends"] == [((s,), (s,)) for s in range(41)]
+    assert machine.steps == 41
+
+
+def test_every_slice_has_a_task_of_its_own_to_go_to(spark):
+    rows = spark.range(100).selectExpr(
+        "id as seq", "id % 9 as trip_id", "1L as quantity", "string(null) as _sreason", "int(null) as _scode", "0L as _s0", "5L as _cap"
+    )
+    judged = fold.fold_requests(rows, fold.IssueMachine(), slices=13)
+    assert judged.rdd.getNumPartitions() == 13
+    assert judged.filter("accepted").count() == 45
