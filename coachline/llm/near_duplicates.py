@@ -19,8 +19,13 @@ the pigeonhole of an equal segment.
 
 **Crowded pigeonholes** come from wide-spread passages and from large groups of
 copies.  Pairs are listed only in small ones.  A document may ignore its
-crowded ones as long as at most half of ``SHARED`` are crowded; any other is
-tied to the first member of as many of them as it takes to meet all partners.
+crowded ones as long as at most half of ``SHARED`` are crowded.
+
+**Rare runs.**  The other documents, mostly made of what many share, are compared
+among themselves.  Of two that link, each has a common run among its rarest:
+those that the smallest possible intersection can leave out, and one more.  So
+they meet there, and a wide-spread passage doesn't bring documents together
+that have nothing else in common.  Bit sketches part those that differ too much.
 
 **Verification.**  Documents joined by candidates form a family; each family is
 read once and compared exactly, in blocks of bounded size.  Exact copies are
@@ -53,6 +58,7 @@ SINGLE = 64
 AGREE = 40
 SHARED = 14
 LISTED = 8
+SKETCH_BITS = 1024
 BLOCK_RUNS = 500_000
 BLOCK_ROWS = 1000
 
@@ -199,25 +205,120 @@ def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def candidate_edges(holes: DataFrame) -> DataFrame:
-    """Pairs that share enough small pigeonholes, and documents tied through crowded ones.
+def small_hole_pairs(holes: DataFrame) -> DataFrame:
+    """Pairs that share enough small pigeonholes.
 
-    Partners that share ``shared`` pigeonholes, fewer than half of them small,
-    share more than ``half`` crowded ones.  In one order for all, each can then
-    leave out its last ``half`` and still meet the other.
+    Partners that share fewer have more than half of what they must share in crowded ones.
     """
-    half = F.floor(F.col("shared") / 2).cast("int")
-    pairs = (
+    return (
         holes.filter("not crowded")
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("n"), F.min("shared").alias("shared"))
-        .filter(F.col("n") >= F.col("shared") - half)
+        .filter(F.col("n") >= F.col("shared") - F.floor(F.col("shared") / 2))
         .select("a", "b")
     )
-    met = F.array_sort(F.collect_list(F.struct("key", "a")))
-    heavy = holes.filter("crowded").groupBy("b", "shared").agg(met.alias("met")).filter(F.size("met") > half)
-    leaders = F.array_distinct(F.slice("met", F.lit(1), F.size("met") - half)["a"])
-    return pairs.unionByName(heavy.select(F.explode(leaders).alias("a"), "b")).distinct()
+
+
+def crowded_sets(holes: DataFrame) -> DataFrame:
+    """Sets that may have partners in crowded pigeonholes only."""
+    met = holes.filter("crowded").groupBy(F.col("b").alias("set"), "shared").agg(F.count(F.lit(1)).alias("n"))
+    return met.filter(F.col("n") > F.floor(F.col("shared") / 2)).select("set").distinct()
+
+
+# ---------------------------------------------------------------- rare runs
+
+
+def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hasher = WordHasher(SPACES)
+    for batch in batches:
+        for part in portions(batch.column(0)):
+            sets = [s for s in run_sets(part, hasher) if len(s)]
+            if sets:
+                own = np.repeat([set_id(s) for s in sets], [len(s) for s in sets])
+                yield pa.record_batch([pa.array(own), pa.array(np.concatenate(sets).astype(np.int64))], names=["set", "run"])
+
+
+def bit_sketch(runs: np.ndarray) -> bytes:
+    """One bit per place, flipped by every run that falls there; two sketches differ in no more bits than their sets in runs."""
+    places = (runs.astype(np.uint64) >> np.uint64(32)) % np.uint64(SKETCH_BITS)
+    return np.packbits((np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)).tobytes()
+
+
+def rarest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sets whose runs come with the rarest first: those runs among which any partner has one, if another set has them too."""
+    for batch in batches:
+        found = []
+        for own, runs in zip(batch.column(0).to_pylist(), batch.column(1)):
+            held, run = (runs.values.field(k).to_numpy() for k in ("held", "run"))
+            n = len(run)
+            first = n - math.ceil(n * PERCENT / 100) + 1
+            bits = bit_sketch(run)
+            found += [(r, own, n, bits) for r in run[:first][held[:first] > 1].tolist()]
+        if found:
+            yield pa.record_batch([pa.array(c) for c in zip(*found)], names=["run", "set", "n", "bits"])
+
+
+def alike(size: np.ndarray, bits: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    """Which of the ``others`` may link with ``one``, by sizes and sketches; no link is missed."""
+    differ = np.bitwise_count(bits[others] ^ bits[one]).sum(axis=1, dtype=np.int64)
+    both, least = size[others] + size[one], np.minimum(size[others], size[one])
+    fits = 100 * least >= PERCENT * (both - least)
+    return fits & ((100 + PERCENT) * differ <= (100 - PERCENT) * both)
+
+
+def tie_alike(sets: np.ndarray, size: np.ndarray, bits: np.ndarray) -> list[tuple[int, int]]:
+    """Edges that join all sets which may link, directly or through others."""
+    free, out = np.arange(len(sets)), []
+    while len(free) > 1:
+        reached, free = [free[0]], free[1:]
+        while reached and len(free):
+            one = reached.pop()
+            near = alike(size, bits, one, free)
+            out += [(int(sets[one]), int(b)) for b in sets[free[near]]]
+            reached += free[near].tolist()
+            free = free[~near]
+    return out
+
+
+def tie_by_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges among the sets of each run; rows come sorted by run."""
+    held = []
+    for batch in chain(batches, [None]):
+        if batch is not None and batch.num_rows:
+            held.append(batch)
+        if not held or batch is not None and held[0].column(0)[0] == held[-1].column(0)[-1]:
+            continue
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        run, sets, size = (rows.column(k).to_numpy() for k in range(3))
+        bits = np.frombuffer(b"".join(rows.column(3).to_pylist()), dtype=np.uint64).reshape(len(run), -1)
+        starts = np.flatnonzero(np.concatenate([[True], run[1:] != run[:-1]])).tolist()
+        # The last run may go on in the next batch.
+        held = [rows.slice(starts.pop())] if batch is not None else []
+        out = []
+        for low, high in zip(starts, [*starts[1:], len(run) - sum(b.num_rows for b in held)]):
+            out += tie_alike(sets[low:high], size[low:high], bits[low:high])
+        yield pa.record_batch([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+
+def rare_run_edges(texts: DataFrame) -> DataFrame:
+    """Edges that join every two of these texts which link, directly or through others."""
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = written(texts.mapInArrow(list_runs, "set long, run long"), "runs")
+    held = runs.groupBy("run").agg(F.count(F.lit(1)).alias("held"))
+    ordered = F.array_sort(F.collect_set(F.struct("held", "run"))).alias("runs")
+    rare = runs.join(held, "run").groupBy("set").agg(ordered).mapInArrow(rarest_runs, "run long, set long, n long, bits binary")
+    return rare.repartition(parts, "run").sortWithinPartitions("run", "set").mapInArrow(tie_by_runs, "a long, b long")
+
+
+def candidate_edges(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Edges between sets; any two that link are joined by them, directly or through others."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = docs.select("text").mapInArrow(sketch_batches, "key long, set long, shared int")
+    holes = keys.repartition(parts, "key").sortWithinPartitions("key", "set")
+    holes = written(holes.mapInArrow(list_pairs, "key long, a long, b long, shared long, crowded boolean"), "pigeonholes")
+    first = classes.join(crowded_sets(holes), "set").select(F.col("first").alias("doc_id"))
+    texts = docs.join(first, "doc_id", "left_semi").select("text")
+    return small_hole_pairs(holes).unionByName(rare_run_edges(texts)).distinct()
 
 
 # ---------------------------------------------------------------- families
@@ -312,11 +413,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     classes = sets.filter("n > 0").groupBy("set").agg(F.min("doc_id").alias("first"), F.first("n").alias("n"))
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = docs.select("text").mapInArrow(sketch_batches, "key long, set long, shared int")
-    holes = keys.repartition(parts, "key").sortWithinPartitions("key", "set")
-    holes = written(holes.mapInArrow(list_pairs, "key long, a long, b long, shared long, crowded boolean"), "pigeonholes")
-    families = components(candidate_edges(holes))
-
+    families = components(candidate_edges(docs, classes))
     texts = family_texts(docs, classes, families).repartition(parts, "root", "i", "j")
     links = texts.sortWithinPartitions("root", "i", "j", "set").mapInArrow(verify_families, "a long, b long")
     linked = components(links).withColumnRenamed("node", "set").join(classes, "set")

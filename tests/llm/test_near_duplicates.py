@@ -3,7 +3,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.functions import ArrowUDFType, arrow_udf
 
 from coachline.llm import near_duplicates as nd
 from coachline.llm.components import components
@@ -65,6 +69,28 @@ def test_blocks_of_a_family_give_the_same(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == expected(docs)
 
 
+def test_shared_passages_alone_bring_no_documents_together(spark):
+    rnd = random.Random(6)
+    words = lambda n: " ".join("".join(rnd.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    passages = [words(30), words(30)]
+    texts = [" ".join([*passages, words(40)]) for _ in range(60)]
+    near = [texts[0] + " one", texts[0] + " one more"]
+    docs = spark.createDataFrame(list(enumerate(texts + near)), "doc_id long, text string")
+    sets = docs.select("doc_id", arrow_udf(nd.describe_sets, "n long, set long", ArrowUDFType.SCALAR_ITER)("text").alias("s"))
+    classes = sets.select("s.set", F.col("doc_id").alias("first"))
+    ids = {r["set"]: r["first"] for r in classes.collect()}
+    families = components(nd.candidate_edges(docs, classes)).collect()
+    assert {ids[r.node] for r in families} == {0, 60, 61}
+
+
+def test_sets_of_a_run_are_tied_across_batches():
+    made = [(run, 10 * run + k, 10, nd.bit_sketch(np.arange(10, dtype=np.uint64) << np.uint64(32))) for run in (1, 2, 3) for k in range(7)]
+    rows = pa.record_batch([pa.array(c) for c in zip(*made)], names=["run", "set", "n", "bits"])
+    for size in (1, 4, 7, 30):
+        got = [e for b in nd.tie_by_runs(rows.slice(k, size) for k in range(0, 21, size)) for e in zip(*(c.to_pylist() for c in b.columns))]
+        assert sorted(got) == [(10 * run, 10 * run + k) for run in (1, 2, 3) for k in range(1, 7)]
+
+
 def test_one_of_each_keeps_columns_and_the_smallest_id(spark):
     rows = [(3, "a b c d e f", 1, None), (2, "a b c d e f", 2, "x"), (4, None, 3, "y"), (5, None, 4, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int, component_id string")
