@@ -272,3 +272,18 @@ def test_every_slice_has_a_task_of_its_own_to_go_to(spark):
     judged = fold.fold_requests(rows, fold.IssueMachine(), slices=13)
     assert judged.rdd.getNumPartitions() == 13
     assert judged.filter("accepted").count() == 45
+
+
+def test_equal_rows_are_judged_once_for_each_state():
+    judged = []
+
+    class Counting(fold.IssueMachine):
+        def step(self, state, row):
+            judged.append((state, row))
+            return super().step(state, row)
+
+    calls = {"quantity": [1] * 5000, "_sreason": pa.nulls(5000, pa.string()), "_scode": pa.nulls(5000, pa.int32()), "_s0": [0] * 5000, "_cap": [3] * 5000}
+    rows = pa.table({"_slice": [0] * 5000, "trip_id": [7] * 5000, "seq": range(5000), **calls})
+    out = fold.judge(Counting(), {})(rows)
+    assert out["accepted"].to_pylist() == [True] * 3 + [False] * 4997
+    assert out["seats_before"].to_pylist()[:5] == [0, 1, 2, 3, 3] and len(judged) == 4
