@@ -171,3 +171,12 @@ def test_one_call_judges_many_trips_and_remembers_each():
     assert outcomes((3, 1, 6), (1, 1, 6), (2, 2, 9), (1, 1, 6)) == [(1, 1, True, 0), (3, 1, False, 6), (2, 2, True, 0)]
     assert outcomes((2, 2, 9), (5, 2, 1), (4, 1, 4)) == [(4, 1, True, 6), (5, 2, True, 9)]
     assert outcomes((4, 1, 4), (5, 2, 1)) == []
+
+
+def test_outcomes_of_a_busy_trip_come_in_frames_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(state, "OUT_ROWS", 4)
+    judge = state.bucket_judge(IssueMachine(), ["_no", "_sreason", "_scode", "_s0"])
+    calls = pd.DataFrame({"seq": range(10), "trip_id": 1, "quantity": 1, "_sreason": None, "_scode": float("nan"), "_s0": 0, "_cap": 7})
+    frames = list(judge((0,), iter([calls.assign(_fixed=False, _no=False)]), KeptState()))
+    assert [len(f) for f in frames] == [4, 4, 2]
+    assert [x for f in frames for x in f["accepted"]] == [True] * 7 + [False] * 3
