@@ -89,6 +89,16 @@ def test_validation_on_odd_tables(spark, data_dir):
         assert r.valid_rows + r.quarantined_rows == r.distinct_rows <= r.input_rows
 
 
+def test_delete_guards_spread_over_tasks_with_the_rows(spark, dirty):
+    found = quality.delete_guards(dirty, rows_per_task=1)
+    # Nine parents and two details, counted twice, at one row a task, and one to spare.
+    assert found.rdd.getNumPartitions() == 14
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("bookings", 1, 1), ("buses", 7, 1), ("buses", 7, 1), ("companies", 1, 1), ("companies", 2, 0),
+        ("extensions", 5, 0), ("payments", 9, 1), ("tickets", 100, 1), ("tickets", 101, 0),
+    ]
+
+
 def test_defaults_fill_only_omitted_columns(spark):
     df = spark.createDataFrame([(1, 2, "P", None)], "booking_id long, ticket_id long, passenger_name string, passenger_ic string")
     row = quality.apply_defaults(df, "booking_details").collect()[0]
