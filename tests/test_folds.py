@@ -274,6 +274,13 @@ def test_every_slice_has_a_task_of_its_own_to_go_to(spark):
     assert judged.filter("accepted").count() == 45
 
 
+def test_cut_trips_are_those_in_several_slices(spark):
+    # Trip 3 fills a slice of its own, trip 9 ends in the last one.
+    rows = [(0, 1), (0, 2), (0, 3), (1, 3), (1, 3), (2, 3), (2, 5), (2, 7), (3, 8), (3, 9), (4, 9)]
+    found = fold.cut_trips(spark.createDataFrame(rows, "_slice int, trip_id long"))
+    assert sorted(r.trip_id for r in found.collect()) == [3, 9]
+
+
 def test_equal_rows_are_judged_once_for_each_state():
     judged = []
 
