@@ -26,6 +26,20 @@ def distinct_requests(raw: DataFrame, cols: list[str] | None = None) -> DataFram
     return raw.filter(F.col("seq").isNotNull()).select(*keep).distinct()
 
 
+def delivered_requests(raw: DataFrame, kinds: list[str], cols: list[str]) -> DataFrame:
+    """Requests of some kinds as often as they were delivered, for jobs that tell repeats later and cheaper."""
+    return raw.filter(F.col("seq").isNotNull() & F.col("kind").isin(kinds)).select("seq", *cols)
+
+
+def with_request(outcomes: DataFrame, raw: DataFrame, cols: list[str]) -> DataFrame:
+    """``outcomes`` with ``cols`` of their requests.
+
+    Repeats are removed after the join: outcomes of interest are few, the log is long.
+    """
+    given = raw.filter(F.col("seq").isNotNull()).select("seq", *cols)
+    return outcomes.join(given, "seq").distinct()
+
+
 def requests_of(raw: DataFrame, kind: str, cols: list[str] | None = None) -> DataFrame:
     """Distinct requests of one kind."""
     return distinct_requests(raw.filter(F.col("kind") == kind), cols)

@@ -294,3 +294,13 @@ def test_equal_rows_are_judged_once_for_each_state():
     out = fold.judge(Counting(), {})(rows)
     assert out["accepted"].to_pylist() == [True] * 3 + [False] * 4997
     assert out["seats_before"].to_pylist()[:5] == [0, 1, 2, 3, 3] and len(judged) == 4
+
+
+def test_a_request_delivered_again_is_judged_once(spark):
+    """Six calls for two seats each, made up for the test and delivered three times, fill a bus of ten seats at the fifth."""
+    rows = [(1, seq, 2, None, None, 0, 10) for seq in range(1, 7)] * 3
+    columns = "trip_id long, seq long, quantity int, _sreason string, _scode int, _s0 long, _cap long"
+    for slices in (1, 4):
+        judged = fold.fold_requests(spark.createDataFrame(rows, columns), fold.IssueMachine(), slices=slices)
+        found = sorted((r.seq, r.accepted, r.seats_before) for r in judged.collect())
+        assert found == [(1, True, 0), (2, True, 2), (3, True, 4), (4, True, 6), (5, True, 8), (6, False, 10)]
